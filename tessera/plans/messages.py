@@ -151,29 +151,30 @@ def encode_text_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.
 
-_TOKENS = (
+# SQL (DuckDB) forms of the single-space token list and the comma field list.
+TOKENS_SQL_EXPR = (
     "CASE WHEN {c} = '' THEN [''] WHEN rtrim({c}, ' ') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim({c}, ' '), ' ') END"
 )
-_FIELDS = (
+FIELDS_SQL_EXPR = (
     "CASE WHEN {c} = '' THEN [''] WHEN rtrim({c}, ',') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim({c}, ','), ',') END"
 )
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS number
-FROM (SELECT unnest({_TOKENS.format(c='value')}) AS word FROM text_messages)
+FROM (SELECT unnest({TOKENS_SQL_EXPR.format(c='value')}) AS word FROM text_messages)
 GROUP BY word
 """
 
 TOKENIZE_MESSAGES_SQL = f"""
 SELECT topic, part, msg_offset, (generate_subscripts(t, 1) - 1)::INTEGER AS pos, unnest(t) AS word
-FROM (SELECT topic, part, msg_offset, {_TOKENS.format(c='value')} AS t FROM text_messages)
+FROM (SELECT topic, part, msg_offset, {TOKENS_SQL_EXPR.format(c='value')} AS t FROM text_messages)
 """
 
 WORD_COUNT_BY_TOPIC_SQL = f"""
 SELECT topic, word, count(*)::BIGINT AS number
-FROM (SELECT topic, unnest({_TOKENS.format(c='value')}) AS word FROM text_messages)
+FROM (SELECT topic, unnest({TOKENS_SQL_EXPR.format(c='value')}) AS word FROM text_messages)
 GROUP BY topic, word
 """
 
@@ -183,7 +184,7 @@ MESSAGE_VALUES_SQL = "SELECT topic, part, msg_offset, value FROM keyed_messages"
 
 KEYED_WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS number
-FROM (SELECT unnest({_TOKENS.format(c='value')}) AS word FROM keyed_messages)
+FROM (SELECT unnest({TOKENS_SQL_EXPR.format(c='value')}) AS word FROM keyed_messages)
 GROUP BY word
 """
 
@@ -193,7 +194,7 @@ SELECT key AS route, topic, part, msg_offset, value FROM keyed_messages WHERE ke
 
 _TAGGED_RECORDS = f"""
 WITH routed AS (
-  SELECT key AS route, topic, part, msg_offset, value, {_FIELDS.format(c='value')} AS f
+  SELECT key AS route, topic, part, msg_offset, value, {FIELDS_SQL_EXPR.format(c='value')} AS f
   FROM keyed_messages WHERE key IN ('tb1', 'tb2')
 ), tagged AS (
   SELECT *, len(f) = 2 AS two,
@@ -238,6 +239,6 @@ FROM tmp_records WHERE id IS NOT NULL AND word IS NOT NULL
 """
 
 ENCODE_TEXT_MESSAGES_SQL = f"""
-SELECT file, line_no, NULL::VARCHAR AS key, array_to_string({_TOKENS.format(c='line')}, ' ') AS value
+SELECT file, line_no, NULL::VARCHAR AS key, array_to_string({TOKENS_SQL_EXPR.format(c='line')}, ' ') AS value
 FROM corpus_text
 """
