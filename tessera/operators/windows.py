@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 
+def _floor_multiple(micros: Column, width: int) -> Column:
+    """Largest multiple of ``width`` not above ``micros`` (exact integer arithmetic)."""
+    return micros - F.pmod(micros, F.lit(width))
+
+
 def interval_start(ts: Column | str, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` holding ``ts``."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    width = seconds * MICROS
-    return F.timestamp_micros(F.floor(F.unix_micros(t) / F.lit(width)).cast("bigint") * F.lit(width))
+    return F.timestamp_micros(_floor_multiple(F.unix_micros(t), seconds * MICROS))
 
 
 def pane_counts(
@@ -42,14 +46,34 @@ def sliding_from_panes(
 
     Only windows holding at least one row appear. Pane counts for the same pane
     and key may be split over several rows (for example one per micro-batch).
+
+    Window ends are grouped into buckets one window long. A pane feeds window
+    ends in at most two buckets, so each pane row is shuffled at most twice,
+    partitioned by (keys, bucket); the expansion into window ends and the sum
+    then run inside each partition without a second shuffle. A key that holds
+    a large share of the rows is still spread over its time buckets.
     """
     if window_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
     steps = window_seconds // slide_seconds
-    k = F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_k")
-    expanded = panes.select("pane_start", *keys, count_col, k)
-    end = F.timestamp_micros(F.unix_micros("pane_start") + F.col("_k") * F.lit(slide_seconds * MICROS))
-    return expanded.groupBy(end.alias("window_end"), *keys).agg(F.sum(count_col).alias(out_col or count_col))
+    slide_us, window_us = slide_seconds * MICROS, window_seconds * MICROS
+    pane_us = F.unix_micros("pane_start")
+    first_bucket = _floor_multiple(pane_us + F.lit(slide_us), window_us)
+    last_bucket = _floor_multiple(pane_us + F.lit(window_us), window_us)
+    routed = panes.select(
+        pane_us.alias("_pane"), *keys, count_col,
+        F.explode(F.array_distinct(F.array(first_bucket, last_bucket))).alias("_bucket"),
+    ).repartition(*keys, "_bucket")
+    # Steps k with end = pane + k * slide inside [bucket, bucket + window); all values are slide multiples.
+    k_lo = F.greatest(F.lit(1), ((F.col("_bucket") - F.col("_pane")) / F.lit(slide_us)).cast("int"))
+    k_hi = F.least(F.lit(steps), ((F.col("_bucket") + F.lit(window_us) - F.col("_pane")) / F.lit(slide_us)).cast("int") - 1)
+    expanded = routed.select(
+        *keys, "_bucket", count_col,
+        F.explode(F.sequence(F.col("_pane") + k_lo * F.lit(slide_us), F.col("_pane") + k_hi * F.lit(slide_us),
+                             F.lit(slide_us))).alias("_end"),
+    )
+    summed = expanded.groupBy(*keys, "_bucket", "_end").agg(F.sum(count_col).alias(out_col or count_col))
+    return summed.select(F.timestamp_micros("_end").alias("window_end"), *keys, out_col or count_col)
 
 
 def keep_zero_windows(

@@ -85,7 +85,6 @@ def start_routed_sql(
         cached = batch.persist()
         try:
             result = routed_batch_counts(cached, interval_seconds, routes, stored_table, quarantine, batch_id)
-            result = result.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             if preview_rows:
                 result.show(preview_rows, truncate=False)
             sink(result, batch_id)
@@ -105,8 +104,9 @@ def start_routed_sql(
 def final_routed_counts(written: DataFrame, stored_table: str = "tmp") -> DataFrame:
     """One (batch_start, tb, total) per interval and label from the sink's rows.
 
-    Rows repeated for the same batch and label (at-least-once delivery) are
-    removed first. Route counts of one interval reported by several batches add
+    ``written`` carries ``batch_id`` (both batch sinks provide it). Rows
+    repeated for the same batch and label (at-least-once delivery) are removed
+    first. Route counts of one interval reported by several batches add
     up; the stored table's count is a snapshot, so the latest batch's value is kept.
     """
     distinct = written.dropDuplicates(["batch_id", "batch_start", "tb"])

@@ -24,6 +24,20 @@ class ParquetBatchSink:
         write_batch_table(df, self.path, batch_id)
 
 
+@dataclass
+class AppendBatchSink:
+    """Append-only table of batches, like a database table without a key.
+
+    Every row carries ``batch_id``; a batch replayed after a failure is appended
+    again, so readers remove repeats by batch (at-least-once delivery).
+    """
+
+    path: str
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.path)
+
+
 @dataclass
 class JdbcBatchSink:
     """Append each batch to a database table, optionally renaming and tagging columns.
