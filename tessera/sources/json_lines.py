@@ -44,9 +44,8 @@ def _member_ok(doc: Column, field: T.StructField) -> Column:
     accepted = _ACCEPTED_VARIANT_TYPES.get(type(field.dataType))
     if accepted is None:
         raise TypeError(f"unsupported declared type {field.dataType.simpleString()}")
-    member = F.try_variant_get(doc, f"$.{field.name}", "variant")
-    kind = F.schema_of_variant(member)
-    ok = member.isNull() | (kind == F.lit("VOID")) | kind.isin(*accepted)
+    kind = F.coalesce(F.schema_of_variant(F.try_variant_get(doc, f"$.{field.name}", "variant")), F.lit("ABSENT"))
+    ok = kind.isin("ABSENT", "VOID", *accepted)
     if isinstance(field.dataType, T.IntegerType):
         value = F.try_variant_get(doc, f"$.{field.name}", "bigint")
         ok = ok & (value.isNull() | value.between(-(2**31), 2**31 - 1))
@@ -67,19 +66,25 @@ def parse_json_lines(
 
     ``accepted`` has the ``keep`` columns followed by the declared fields;
     ``rejected`` has the ``keep`` columns and the original line.
+
+    Each line is parsed exactly once: the parsed document is bound to a lambda
+    variable, and the verdict and the member values come out of one generator,
+    which later filters cannot be pushed through (pushing a filter through a plain
+    projection would repeat the parse for every use).
     """
     line = F.col(line_col)
-    staged = lines.filter(line.isNotNull() & (F.btrim(line, F.lit(JSON_WHITESPACE)) != F.lit(""))).select(
-        *keep, line, F.try_parse_json(line).alias("_doc")
-    )
-    doc = F.col("_doc")
-    ok = F.startswith(F.schema_of_variant(doc), F.lit("OBJECT<")) & F.endswith(
-        F.rtrim(line, F.lit(JSON_WHITESPACE)), F.lit("}")
-    )
-    for field in schema.fields:
-        ok = ok & _member_ok(doc, field)
-    tagged = staged.select(*keep, line, doc, F.coalesce(ok, F.lit(False)).alias("_ok"))
-    accepted = tagged.filter("_ok").select(*keep, *[_member_value(doc, f) for f in schema.fields])
+    non_blank = lines.filter(line.isNotNull() & (F.btrim(line, F.lit(JSON_WHITESPACE)) != F.lit("")))
+    looks_like_object = F.endswith(F.rtrim(line, F.lit(JSON_WHITESPACE)), F.lit("}"))
+
+    def verdict(doc: Column) -> Column:
+        ok = F.startswith(F.schema_of_variant(doc), F.lit("OBJECT<")) & looks_like_object
+        for field in schema.fields:
+            ok = ok & _member_ok(doc, field)
+        return F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"), *[_member_value(doc, f) for f in schema.fields])
+
+    checked = F.transform(F.array(F.try_parse_json(line)), verdict)
+    tagged = non_blank.select(*keep, line_col, F.inline(checked))
+    accepted = tagged.filter("_ok").select(*keep, *schema.fieldNames())
     rejected = tagged.filter(~F.col("_ok")).select(*keep, line_col)
     return ParsedLines(accepted, rejected)
 
