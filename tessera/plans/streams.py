@@ -19,7 +19,7 @@ from tessera.plans.messages import FIELDS_SQL_EXPR, STORED_TABLE, TOKENS_SQL_EXP
 from tessera.session import run_folder, table_path
 from tessera.sinks.files import read_batch_table
 from tessera.sinks.jdbc import JdbcTarget
-from tessera.sources.streams import kafka_stream, replay_stream, socket_stream
+from tessera.sources.streams import heartbeat_stream, kafka_stream, replay_stream, socket_stream
 from tessera.sources.tables import read_table
 from tessera.streaming.routed import final_routed_counts, start_routed_sql
 from tessera.streaming.sinks import BatchSink, JdbcBatchSink, ParquetBatchSink
@@ -196,10 +196,17 @@ def kafka_sliding_word_count_job(
 def routed_stream_job(
     spark: SparkSession, brokers: str, topics: str, target: JdbcTarget, checkpoint: str,
     quarantine_path: str, group_id: str | None = None, security_protocol: str | None = None,
+    heartbeat: bool = False,
 ) -> StreamingQuery:
-    """Routed SQL counts every 10 seconds appended to ``target`` as (word, number) tagged by batch."""
+    """Routed SQL counts every 10 seconds appended to ``target`` as (word, number) tagged by batch.
+
+    With ``heartbeat`` a keyless message every 10 seconds joins the stream, so
+    intervals in which nothing arrived still report their three rows.
+    """
     stream = kafka_stream(spark, brokers=brokers, topics=topics, group_id=group_id,
                           security_protocol=security_protocol)
+    if heartbeat:
+        stream = stream.unionByName(heartbeat_stream(spark, 10))
     sink = JdbcBatchSink(
         target,
         columns=[("batch_start", "batch_start", None), ("tb", "word", None), ("total", "number", "int")],

@@ -132,3 +132,21 @@ def replay_stream(
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent or "/")
+
+
+def heartbeat_stream(spark: SparkSession, every_seconds: int = 10) -> DataFrame:
+    """One keyless message per ``every_seconds``, stamped with the current time.
+
+    Unioned with a keyed stream, it gives every interval at least one message,
+    so per-interval jobs report intervals in which nothing arrived (routes then
+    count 0). Its key is NULL, so it never matches a route.
+    """
+    rate = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    return rate.filter(F.col("value") % F.lit(every_seconds) == 0).select(
+        F.lit("heartbeat").alias("topic"),
+        F.lit(0).alias("part"),
+        F.col("value").alias("msg_offset"),
+        F.lit(None).cast("string").alias("key"),
+        F.lit(None).cast("string").alias("value"),
+        F.col("timestamp").alias("ts"),
+    )

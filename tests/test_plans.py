@@ -111,3 +111,16 @@ def test_hashed_jobs_are_consistent(spark, tables):
     assert len(weights) == tf.count()
     vectors = tfidf.tfidf_vector_text(spark, folder)
     assert vectors.count() == n_docs
+
+
+def test_parquet_copy_refuses_existing_folder(spark, data_root, scratch):
+    from tessera.sinks.files import write_new_parquet
+
+    target = f"{scratch}/copy"
+    df = spark.read.parquet(os.path.join(data_root, "sf0.001", "user_profiles.parquet"))
+    write_new_parquet(df, target)
+    before = sorted(os.listdir(target))
+    with pytest.raises(Exception):
+        write_new_parquet(df, target)
+    assert sorted(os.listdir(target)) == before
+    assert spark.read.parquet(target).schema == df.schema

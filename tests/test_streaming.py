@@ -145,3 +145,26 @@ def test_watermark_emits_closed_windows_only(spark, scratch):
     for r in spark.read.parquet(out).collect():
         got.setdefault(r.window_end.second, {})[r.word] = r.number
     assert got == {10: {"a": 2, "b": 1}, 20: {"a": 3, "b": 1}, 30: {"a": 3, "b": 1, "c": 1}, 40: {"a": 1, "c": 2}}
+
+
+def test_heartbeat_reports_empty_intervals(spark, scratch):
+    import time
+
+    from tessera.sources.streams import heartbeat_stream
+
+    tmp_path = f"{scratch}/tmp_table"
+    spark.createDataFrame([(1, "a")], "id int, word string").write.parquet(tmp_path)
+    register_stored_table(spark, "tmp_heartbeat_test", tmp_path)
+    sink = ParquetBatchSink(f"{scratch}/totals")
+    q = start_routed_sql(heartbeat_stream(spark, 1), sink, f"{scratch}/cp", stored_table="tmp_heartbeat_test",
+                         interval_seconds=1, partitions=None, trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and len(q.recentProgress) < 3:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    got = final_routed_counts(read_batch_table(spark, sink.path), "tmp_heartbeat_test")
+    labels = {r.tb: r.total for r in got.collect() if r.tb != "tmp_heartbeat_test"}
+    assert labels == {"tb1": 0, "tb2": 0}
+    assert got.filter("tb = 'tmp_heartbeat_test'").select("total").distinct().first()[0] == 1
