@@ -168,3 +168,33 @@ def test_heartbeat_reports_empty_intervals(spark, scratch):
     labels = {r.tb: r.total for r in got.collect() if r.tb != "tmp_heartbeat_test"}
     assert labels == {"tb1": 0, "tb2": 0}
     assert got.filter("tb = 'tmp_heartbeat_test'").select("total").distinct().first()[0] == 1
+
+
+def test_live_keep_zeros_matches_bounded_form(spark, scratch):
+    from tessera.operators.windows import keep_zero_windows
+    from tessera.streaming.keep_zeros import start_keep_zeros_word_count
+
+    src = f"{scratch}/src"
+    events = [(1, "a"), (2, "a"), (3, "b"), (11, "a"), (21, "c"), (31, "c"), (41, "c")]
+    msgs = _messages(spark, events)
+    # A keyless, valueless message far ahead moves the watermark past the last window.
+    sentinel = _messages(spark, [(100, None)])
+    _stage(spark, src, [msgs.filter("msg_offset < 4")])
+    out, cp = f"{scratch}/zeros", f"{scratch}/cp"
+
+    def run():
+        start_keep_zeros_word_count(replay_stream(spark, src), out, cp, delay="0 seconds", window_seconds=30,
+                                    trigger=BOUNDED).awaitTermination()
+
+    run()
+    _stage(spark, src + "2", [msgs.filter("msg_offset >= 4").union(sentinel)])
+    os.link(f"{src}2/part-0000.parquet", f"{src}/part-0001.parquet")
+    run()
+    got = {(r.window_end.second + 60 * r.window_end.minute, r.word): r.number
+           for r in spark.read.parquet(out).collect()}
+    words = tokenize(msgs, keep=("ts",), with_pos=False)
+    want = {(r.window_end.second + 60 * r.window_end.minute, r.word): r.number
+            for r in keep_zero_windows(pane_counts(words, ["word"], 10), ["word"], 30, 10).collect()}
+    assert {k: v for k, v in got.items() if k[0] <= 70} == want
+    assert all(v == 0 for k, v in got.items() if k[0] > 70)
+    assert max(k[0] for k in got) == 100
