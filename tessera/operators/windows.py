@@ -86,13 +86,13 @@ def keep_zero_windows(
     window end holding any row at all. The output grows with keys times elapsed
     slides. The last pane is one scalar, fetched once.
     """
-    last_pane = panes.agg(F.max("pane_start")).first()[0]
+    last_pane = panes.agg(F.max(F.unix_micros("pane_start"))).first()[0]
     counts = sliding_from_panes(panes, keys, window_seconds, slide_seconds, count_col)
     if last_pane is None:
         return counts
     first = panes.groupBy(*keys).agg(F.min("pane_start").alias("_first"))
     slide = F.make_dt_interval(secs=F.lit(slide_seconds))
-    stop = F.lit(last_pane).cast("timestamp") + F.make_dt_interval(secs=F.lit(window_seconds))
+    stop = F.timestamp_micros(F.lit(last_pane + window_seconds * MICROS))
     grid = first.select(*keys, F.explode(F.sequence(F.col("_first") + slide, stop, slide)).alias("window_end"))
     return grid.join(counts, ["window_end", *keys], "left").select(
         "window_end", *keys, F.coalesce(F.col(count_col), F.lit(0).cast("bigint")).alias(count_col)
