@@ -60,10 +60,14 @@ def sliding_from_panes(
     pane_us = F.unix_micros("pane_start")
     first_bucket = _floor_multiple(pane_us + F.lit(slide_us), window_us)
     last_bucket = _floor_multiple(pane_us + F.lit(window_us), window_us)
+    # The work after this shuffle is up to ``steps`` times its input, so the
+    # partition count is fixed to the configured shuffle parallelism instead of
+    # letting adaptive execution merge partitions by their (small) input size.
+    parallelism = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     routed = panes.select(
         pane_us.alias("_pane"), *keys, count_col,
         F.explode(F.array_distinct(F.array(first_bucket, last_bucket))).alias("_bucket"),
-    ).repartition(*keys, "_bucket")
+    ).repartition(parallelism, *keys, "_bucket")
     # Steps k with end = pane + k * slide inside [bucket, bucket + window); all values are slide multiples.
     k_lo = F.greatest(F.lit(1), ((F.col("_bucket") - F.col("_pane")) / F.lit(slide_us)).cast("int"))
     k_hi = F.least(F.lit(steps), ((F.col("_bucket") + F.lit(window_us) - F.col("_pane")) / F.lit(slide_us)).cast("int") - 1)
