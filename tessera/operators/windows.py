@@ -94,7 +94,10 @@ def keep_zero_windows(
     counts = sliding_from_panes(panes, keys, window_seconds, slide_seconds, count_col)
     if last_pane is None:
         return counts
-    first = panes.groupBy(*keys).agg(F.min("pane_start").alias("_first"))
+    # One small row per key fans out into every later window end: fix the partition
+    # count so the fan-out is spread over the configured parallelism.
+    parallelism = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = panes.groupBy(*keys).agg(F.min("pane_start").alias("_first")).repartition(parallelism, *keys)
     slide = F.make_dt_interval(secs=F.lit(slide_seconds))
     stop = F.timestamp_micros(F.lit(last_pane + window_seconds * MICROS))
     grid = first.select(*keys, F.explode(F.sequence(F.col("_first") + slide, stop, slide)).alias("window_end"))
