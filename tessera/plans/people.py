@@ -97,11 +97,21 @@ def people_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_json_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Schema inferred from all raw people lines without a declared schema.
+    """Schema Spark's JSON reader infers from all raw people lines, without a declared schema.
 
-    One row: the merged schema of every JSON document, how many lines were
-    documents and how many were not JSON.
+    The stored lines are written back as a JSON-lines text folder and read with
+    ``spark.read.json``: fields sorted by name, integers as bigint, conflicting
+    types widened (a number quoted on some lines makes the field a string), and
+    ``_corrupt_record`` present when some line is not JSON. One row per field:
+    column_name, data_type, nullable.
     """
+    target = run_folder(spark, "people-json-lines")
+    _lines(spark, folder, "people_json").select("line").write.mode("errorifexists").text(target)
+    return describe_schema(spark, spark.read.json(target).schema)
+
+
+def people_json_merged_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged VARIANT schema of every people JSON line, with document and corrupt counts."""
     return infer_json_schema(_lines(spark, folder, "people_json"))
 
 
