@@ -149,7 +149,7 @@ def encode_text_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# Expected results as SQL (DuckDB) for the jobs above, over views named like the tables.
 
 # SQL (DuckDB) forms of the single-space token list and the comma field list.
 TOKENS_SQL_EXPR = (

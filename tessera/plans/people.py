@@ -149,7 +149,7 @@ def user_profiles_parquet_copy(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# Expected results as SQL (DuckDB) for the jobs above, over views named like the tables.
 
 _PERSON_LINES = """
 WITH lines AS (

@@ -225,7 +225,7 @@ def append_word_counts(spark: SparkSession, folder: str, target: JdbcTarget) ->
     return counts
 
 
-# Reference SQL (DuckDB) for the replay forms, over views named like the tables.
+# Expected results as SQL (DuckDB) for the replay forms, over views named like the tables.
 
 
 def _interval_word_count_sql(seconds: int, topics: str | None, count_type: str) -> str:

@@ -68,7 +68,7 @@ def test_known_buckets(spark):
 
 
 def _murmur3_bytes(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86_32 where each tail byte is sign-extended and mixed as a block."""
+    """Plain-Python MurmurHash3 x86_32 where each tail byte is sign-extended and mixed as a block."""
     mask = 0xFFFFFFFF
 
     def rotl(x, r):
@@ -99,7 +99,7 @@ def _murmur3_bytes(data: bytes, seed: int = 42) -> int:
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(max_size=12), min_size=1, max_size=30))
-def test_bucket_matches_reference_hash(spark, terms):
+def test_bucket_matches_plain_python_hash(spark, terms):
     df = spark.createDataFrame([(t,) for t in terms], "t string")
     got = [r.b for r in df.select(term_bucket("t").alias("b")).collect()]
     assert got == [_murmur3_bytes(t.encode("utf-8")) % (1 << 20) for t in terms]

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB over the same tables."""
+"""Every job whose result is stated in SQL, compared with DuckDB over the same tables."""
 
 import math
 import os
@@ -74,7 +74,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_its_sql(spark, tables, job, sql):
     folder, con = tables
     assert_same_rows(job(spark, folder), con.execute(sql))
 
