@@ -40,7 +40,7 @@ def pane_counts(
 
 def sliding_from_panes(
     panes: DataFrame, keys: Sequence[str], window_seconds: int = 600, slide_seconds: int = 10,
-    count_col: str = "number", out_col: str | None = None,
+    count_col: str = "number", out_col: str | None = None, touched_col: str | None = None,
 ) -> DataFrame:
     """Window counts from pane counts: window_end, keys..., count.
 
@@ -52,6 +52,9 @@ def sliding_from_panes(
     partitioned by (keys, bucket); the expansion into window ends and the sum
     then run inside each partition without a second shuffle. A key that holds
     a large share of the rows is still spread over its time buckets.
+
+    With ``touched_col`` (a boolean pane column) only windows holding at least
+    one pane marked true are returned: the windows a new batch of panes changed.
     """
     if window_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
@@ -64,19 +67,25 @@ def sliding_from_panes(
     # partition count is fixed to the configured shuffle parallelism instead of
     # letting adaptive execution merge partitions by their (small) input size.
     parallelism = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    extra = [touched_col] if touched_col else []
     routed = panes.select(
-        pane_us.alias("_pane"), *keys, count_col,
+        pane_us.alias("_pane"), *keys, count_col, *extra,
         F.explode(F.array_distinct(F.array(first_bucket, last_bucket))).alias("_bucket"),
     ).repartition(parallelism, *keys, "_bucket")
     # Steps k with end = pane + k * slide inside [bucket, bucket + window); all values are slide multiples.
     k_lo = F.greatest(F.lit(1), ((F.col("_bucket") - F.col("_pane")) / F.lit(slide_us)).cast("int"))
     k_hi = F.least(F.lit(steps), ((F.col("_bucket") + F.lit(window_us) - F.col("_pane")) / F.lit(slide_us)).cast("int") - 1)
     expanded = routed.select(
-        *keys, "_bucket", count_col,
+        *keys, "_bucket", count_col, *extra,
         F.explode(F.sequence(F.col("_pane") + k_lo * F.lit(slide_us), F.col("_pane") + k_hi * F.lit(slide_us),
                              F.lit(slide_us))).alias("_end"),
     )
-    summed = expanded.groupBy(*keys, "_bucket", "_end").agg(F.sum(count_col).alias(out_col or count_col))
+    aggs = [F.sum(count_col).alias(out_col or count_col)]
+    if touched_col:
+        aggs.append(F.max(touched_col).alias("_touched"))
+    summed = expanded.groupBy(*keys, "_bucket", "_end").agg(*aggs)
+    if touched_col:
+        summed = summed.filter("_touched")
     return summed.select(F.timestamp_micros("_end").alias("window_end"), *keys, out_col or count_col)
 
 

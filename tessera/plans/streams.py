@@ -92,8 +92,11 @@ def kafka_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's count over the 10 minutes before every 10-second window end.
 
     Returns window_end, word, number for every window holding the word. The
-    stream keeps 10-second pane counts in its table of batches; windows are
-    summed from them, so late rows count in every window holding their ts.
+    stream stores 10-second pane counts per micro-batch in its table of batches
+    (the window state, kept beside the checkpoint); windows are summed from all
+    stored panes, so late rows count in every window holding their ts. The live
+    form (:func:`kafka_sliding_word_count_job`) also emits the changed windows
+    every 10 seconds; their latest values equal this result.
     """
     return sliding_from_panes(_panes_replay(spark, folder, "sliding-word-count"), ["word"])
 
@@ -184,13 +187,19 @@ def socket_word_count_job(
 
 
 def kafka_sliding_word_count_job(
-    spark: SparkSession, brokers: str, topics: str, pane_table: str, checkpoint: str,
+    spark: SparkSession, brokers: str, topics: str, pane_table: str, window_table: str, checkpoint: str,
     security_protocol: str | None = None,
 ) -> StreamingQuery:
-    """Pane counts every 10 seconds into ``pane_table``; read windows with :func:`sliding_from_panes`."""
+    """Every 10 seconds: store pane counts in ``pane_table`` and emit the changed windows to ``window_table``.
+
+    Read the current counts with :func:`tessera.streaming.word_counts.latest_windows`
+    over ``window_table``, or recompute them with :func:`sliding_from_panes` over
+    ``pane_table``.
+    """
     stream = kafka_stream(spark, brokers=brokers, topics=topics, security_protocol=security_protocol,
                           starting_offsets="earliest")
-    return start_pane_word_count(stream, ParquetBatchSink(pane_table), checkpoint)
+    return start_pane_word_count(stream, ParquetBatchSink(pane_table), checkpoint,
+                                 windows=ParquetBatchSink(window_table), pane_table=pane_table)
 
 
 def routed_stream_job(

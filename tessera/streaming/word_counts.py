@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.windows import interval_start, pane_counts
+from tessera.operators.windows import interval_start, pane_counts, sliding_from_panes
+from tessera.sinks.files import read_batch_table
 from tessera.operators.words import tokenize
 from tessera.sources.streams import parse_topics
 from tessera.streaming.sinks import BatchSink, console_preview, fan_out
@@ -90,17 +91,66 @@ def start_pane_word_count(
     pane_seconds: int = 10,
     trigger: dict | None = None,
     name: str | None = None,
+    windows: BatchSink | None = None,
+    pane_table: str | None = None,
+    window_seconds: int = 600,
 ) -> StreamingQuery:
-    """Write (pane_start, word, number) for every micro-batch; the window state lives in the sink."""
+    """Write (pane_start, word, number) for every micro-batch; the window state lives in the sink.
+
+    With ``windows`` (and ``pane_table``, the folder ``sink`` writes to), every
+    micro-batch also emits the window counts it changed, computed from all panes
+    stored so far: (window_end, word, number) tagged with the batch. The latest
+    batch's row for a window holds its count (:func:`latest_windows`).
+    """
     values = messages.select("ts", "value")
+    if windows is not None and pane_table is None:
+        raise ValueError("emitting windows needs the pane table folder")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sink(pane_counts(words_of(batch), ["word"], pane_seconds), batch_id)
+        panes = pane_counts(words_of(batch), ["word"], pane_seconds)
+        if windows is None:
+            sink(panes, batch_id)
+            return
+        panes = panes.persist()
+        try:
+            sink(panes, batch_id)
+            changed = _changed_windows(panes, pane_table, batch_id, window_seconds, pane_seconds)
+            windows(changed, batch_id)
+        finally:
+            panes.unpersist()
 
     trigger = trigger or {"processingTime": f"{pane_seconds} seconds"}
     return _start(values, process, checkpoint, trigger, name)
 
 
+def _changed_windows(panes: DataFrame, pane_table: str, batch_id: int, window_seconds: int,
+                     slide_seconds: int) -> DataFrame:
+    """Full counts of the windows that this batch's panes fall in."""
+    spark = panes.sparkSession
+    micros = F.unix_micros("pane_start")
+    span = panes.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    new = panes.withColumn("_new", F.lit(True))
+    if span.lo is None:
+        return sliding_from_panes(new, ["word"], window_seconds, slide_seconds, touched_col="_new")
+    # Panes that share a window with this batch's panes lie within one window length of them.
+    reach = window_seconds * 1_000_000
+    low, high = F.timestamp_micros(F.lit(span.lo - reach)), F.timestamp_micros(F.lit(span.hi + reach))
+    earlier = (
+        read_batch_table(spark, pane_table)
+        .filter(F.col("batch_id") < batch_id)
+        .filter((F.col("pane_start") > low) & (F.col("pane_start") < high))
+        .join(panes.select("word").distinct(), "word", "left_semi")
+        .select("pane_start", "word", "number", F.lit(False).alias("_new"))
+    )
+    both = new.select("pane_start", "word", "number", "_new").unionByName(earlier)
+    return sliding_from_panes(both, ["word"], window_seconds, slide_seconds, touched_col="_new")
+
+
+def latest_windows(emitted: DataFrame) -> DataFrame:
+    """(window_end, word, number) from emitted window rows: the latest batch's value per window."""
+    return emitted.groupBy("window_end", "word").agg(F.max_by("number", "batch_id").alias("number"))
+
+
 def start_sliding_word_count_watermark(
     messages: DataFrame,
     path: str,

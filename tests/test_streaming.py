@@ -198,3 +198,25 @@ def test_live_keep_zeros_matches_bounded_form(spark, scratch):
     assert {k: v for k, v in got.items() if k[0] <= 70} == want
     assert all(v == 0 for k, v in got.items() if k[0] > 70)
     assert max(k[0] for k in got) == 100
+
+
+def test_emitted_windows_track_late_rows_across_batches(spark, scratch):
+    from tessera.streaming.word_counts import latest_windows
+
+    src = f"{scratch}/src"
+    msgs = _messages(spark, [(1, "a"), (2, "a"), (3, "b"), (11, "a"), (21, "c"), (31, "c"), (41, "c"),
+                             (2, "a"), (45, "b")])
+    _stage(spark, src, [msgs.filter("msg_offset < 5"), msgs.filter("msg_offset between 5 and 6"),
+                        msgs.filter("msg_offset >= 7")])
+    panes, windows = ParquetBatchSink(f"{scratch}/panes"), ParquetBatchSink(f"{scratch}/windows")
+    start_pane_word_count(replay_stream(spark, src, max_files_per_trigger=1), panes, f"{scratch}/cp",
+                          trigger=BOUNDED, windows=windows, pane_table=panes.path,
+                          window_seconds=30).awaitTermination()
+    emitted = read_batch_table(spark, windows.path)
+    assert emitted.select("batch_id").distinct().count() == 3
+    words = tokenize(msgs, keep=("ts",), with_pos=False)
+    want = sliding_from_panes(pane_counts(words, ["word"], 10), ["word"], 30, 10)
+    assert rows(latest_windows(emitted)) == rows(want)
+    # The late "a" at second 2 (third batch) re-emits windows 10..30 with the full count.
+    late = {r.window_end.second: r.number for r in emitted.filter("batch_id = 2 AND word = 'a'").collect()}
+    assert late == {10: 3, 20: 4, 30: 4}
