@@ -25,10 +25,15 @@ INTERVALS_VIEW = "batch_intervals"
 
 
 def routed_counts_sql(routes: Sequence[str], stored_table: str) -> str:
-    """SQL counting each route's records and the stored table per interval, combined by UNION."""
+    """SQL counting each route's records and the stored table per interval, combined by UNION.
+
+    Each route is counted per interval before it meets the interval list, so the
+    join only sees one row per interval and route, however bursty an interval is.
+    """
     parts = [
-        f"SELECT i.batch_start, '{r}' AS tb, count(t.batch_start) AS total "
-        f"FROM {INTERVALS_VIEW} i LEFT JOIN {r} t ON t.batch_start = i.batch_start GROUP BY i.batch_start"
+        f"SELECT i.batch_start, '{r}' AS tb, coalesce(c.n, 0) AS total "
+        f"FROM {INTERVALS_VIEW} i LEFT JOIN "
+        f"(SELECT batch_start, count(*) AS n FROM {r} GROUP BY batch_start) c ON c.batch_start = i.batch_start"
         for r in routes
     ]
     parts.append(
