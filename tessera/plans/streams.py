@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators.arrival import lateness_histogram
 from tessera.operators.messages import parse_records, route_by_key
 from tessera.operators.windows import fill_intervals, keep_zero_windows, pane_counts, sliding_from_panes
 from tessera.plans.messages import FIELDS_SQL_EXPR, STORED_TABLE, TOKENS_SQL_EXPR, register_tmp
@@ -155,6 +156,18 @@ def sliding_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sliding_from_panes(panes, ["tb"], 600, 10, count_col="total")
 
 
+def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late text messages arrive, per topic: topic, late_seconds, rows.
+
+    ``late_seconds`` is 0 for rows in event-time order and otherwise the
+    smallest power of two (seconds) covering how far the row lies behind earlier
+    arrivals of its topic partition. Rows up to a bucket are kept by a watermark
+    delay of that many seconds; use it to size the delay of the watermark jobs.
+    """
+    messages = read_table(spark, folder, "text_messages", ["topic", "part", "msg_offset", "ts"])
+    return lateness_histogram(messages)
+
+
 # Live forms: the same stream definitions over a broker or a socket.
 
 
@@ -305,3 +318,18 @@ SELECT make_timestamp(((epoch_us(ts) // 10000000) + k) * 10000000) AS window_end
 FROM r, range(1, 61) t(k) WHERE accepted
 GROUP BY ALL
 """
+
+MESSAGE_LATENESS_SQL = """
+WITH p AS (
+  SELECT topic, ts, max(ts) OVER (PARTITION BY topic, part ORDER BY msg_offset
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM text_messages
+), s AS (
+  SELECT topic, CAST(ceil(greatest(coalesce(epoch_us(prior) - epoch_us(ts), 0), 0) / 1000000) AS BIGINT) AS sec
+  FROM p
+)
+SELECT topic,
+       CASE WHEN sec = 0 THEN 0 WHEN sec = 1 THEN 1 ELSE (1::BIGINT << length(bin(sec - 1))) END AS late_seconds,
+       count(*)::BIGINT AS rows
+FROM s GROUP BY ALL
+"""

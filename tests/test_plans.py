@@ -51,6 +51,7 @@ CASES = [
     (streams.routed_stream_sql_to_db, streams.ROUTED_STREAM_SQL_TO_DB_SQL),
     (streams.routed_counts_with_heartbeat, streams.ROUTED_COUNTS_WITH_HEARTBEAT_SQL),
     (streams.sliding_route_counts, streams.SLIDING_ROUTE_COUNTS_SQL),
+    (streams.message_lateness, streams.MESSAGE_LATENESS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
