@@ -16,7 +16,7 @@ from tessera.operators.tables import bind_schema, describe_schema
 from tessera.session import run_folder
 from tessera.sinks.files import write_new_parquet
 from tessera.sources.delimited import parse_delimited, parse_typed_people, runtime_schema
-from tessera.sources.json_lines import infer_json_schema, parse_json_lines
+from tessera.sources.json_lines import infer_json_schema, parse_json_lines, write_split
 from tessera.sources.tables import read_table
 
 # The person record type.
@@ -37,12 +37,13 @@ def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def load_people_json(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """People JSON lines bound to the person record, registered as session view ``people``.
 
-    Rejected lines are written to ``quarantine`` (a new folder) when one is given.
-    Result columns: file, line_no, name, age.
+    With ``quarantine`` (a new folder) the lines are parsed once and stored
+    there split by verdict (``_ok=false`` is the quarantine); the result is read
+    back from the accepted side. Result columns: file, line_no, name, age.
     """
     parsed = parse_json_lines(_lines(spark, folder, "people_json"), PERSON)
     if quarantine:
-        parsed.rejected.write.mode("errorifexists").parquet(quarantine)
+        parsed = write_split(parsed, quarantine, LINE_KEY, PERSON.fieldNames())
     people = bind_schema(parsed.accepted, LINED_PERSON)
     people.createOrReplaceTempView("people")
     return people
@@ -50,7 +51,7 @@ def load_people_json(spark: SparkSession, folder: str, quarantine: str | None =
 
 def people_json_table(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted people: file, line_no, name, age; rejected lines go to a quarantine folder."""
-    return load_people_json(spark, folder, quarantine=run_folder(spark, "people-json-rejects"))
+    return load_people_json(spark, folder, quarantine=run_folder(spark, "people-json"))
 
 
 def people_json_rejects(spark: SparkSession, folder: str) -> DataFrame:
