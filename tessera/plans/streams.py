@@ -222,13 +222,13 @@ def routed_stream_job(
 ) -> StreamingQuery:
     """Routed SQL counts every 10 seconds appended to ``target`` as (word, number) tagged by batch.
 
-    With ``heartbeat`` a keyless message every 10 seconds joins the stream, so
+    With ``heartbeat`` a keyless message every second joins the stream, so
     intervals in which nothing arrived still report their three rows.
     """
     stream = kafka_stream(spark, brokers=brokers, topics=topics, group_id=group_id,
                           security_protocol=security_protocol)
     if heartbeat:
-        stream = stream.unionByName(heartbeat_stream(spark, 10))
+        stream = stream.unionByName(heartbeat_stream(spark))
     sink = JdbcBatchSink(
         target,
         columns=[("batch_start", "batch_start", None), ("tb", "word", None), ("total", "number", "int")],

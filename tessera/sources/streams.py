@@ -134,15 +134,15 @@ def replay_stream(
     return reader.option("pathGlobFilter", name).parquet(parent or "/")
 
 
-def heartbeat_stream(spark: SparkSession, every_seconds: int = 10) -> DataFrame:
-    """One keyless message per ``every_seconds``, stamped with the current time.
+def heartbeat_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
+    """Keyless, valueless messages stamped with the current time, ``rows_per_second`` of them.
 
     Unioned with a keyed stream, it gives every interval at least one message,
     so per-interval jobs report intervals in which nothing arrived (routes then
-    count 0). Its key is NULL, so it never matches a route.
+    count 0). Its key is NULL, so it never matches a route and never counts.
     """
-    rate = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
-    return rate.filter(F.col("value") % F.lit(every_seconds) == 0).select(
+    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return rate.select(
         F.lit("heartbeat").alias("topic"),
         F.lit(0).alias("part"),
         F.col("value").alias("msg_offset"),

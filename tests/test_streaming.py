@@ -156,7 +156,7 @@ def test_heartbeat_reports_empty_intervals(spark, scratch):
     spark.createDataFrame([(1, "a")], "id int, word string").write.parquet(tmp_path)
     register_stored_table(spark, "tmp_heartbeat_test", tmp_path)
     sink = ParquetBatchSink(f"{scratch}/totals")
-    q = start_routed_sql(heartbeat_stream(spark, 1), sink, f"{scratch}/cp", stored_table="tmp_heartbeat_test",
+    q = start_routed_sql(heartbeat_stream(spark), sink, f"{scratch}/cp", stored_table="tmp_heartbeat_test",
                          interval_seconds=1, partitions=None, trigger={"processingTime": "1 second"})
     try:
         deadline = time.time() + 60
