@@ -16,7 +16,8 @@ from tessera.operators.tables import bind_schema, describe_schema
 from tessera.session import run_folder
 from tessera.sinks.files import write_new_parquet
 from tessera.sources.delimited import parse_delimited, parse_typed_people, runtime_schema
-from tessera.sources.json_lines import infer_json_schema, parse_json_lines, write_split
+from tessera.sources.json_lines import infer_json_schema, parse_json_lines
+from tessera.sources.quarantine import write_split
 from tessera.sources.tables import read_table
 
 # The person record type.
@@ -117,25 +118,29 @@ def people_json_merged_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_people_text(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """People text lines under the run-time schema ``name age`` (both strings), view ``people``."""
-    parsed = parse_delimited(_lines(spark, folder, "people_text"), runtime_schema("name age"), trimmed=("age",))
+    """People text lines under the run-time schema ``name age`` (both strings), view ``people``.
+
+    With ``quarantine`` the lines are split once into accepted rows and short
+    lines, stored there by verdict, and read back.
+    """
+    schema = runtime_schema("name age")
+    parsed = parse_delimited(_lines(spark, folder, "people_text"), schema, trimmed=("age",))
     if quarantine:
-        parsed.rejected.write.mode("errorifexists").parquet(quarantine)
+        parsed = write_split(parsed, quarantine, LINE_KEY, schema.fieldNames())
     parsed.accepted.createOrReplaceTempView("people")
     return parsed.accepted
 
 
 def people_text_table(spark: SparkSession, folder: str) -> DataFrame:
     """People text lines as strings, selected through SQL: file, line_no, name, age."""
-    load_people_text(spark, folder, quarantine=run_folder(spark, "people-text-short-lines"))
+    load_people_text(spark, folder, quarantine=run_folder(spark, "people-text"))
     return spark.sql("SELECT * FROM people")
 
 
 def people_text_typed(spark: SparkSession, folder: str) -> DataFrame:
     """People text lines with an integer age: file, line_no, name, age (bigint)."""
     parsed = parse_typed_people(_lines(spark, folder, "people_text"))
-    parsed.rejected.write.mode("errorifexists").parquet(run_folder(spark, "people-text-rejects"))
-    return parsed.accepted
+    return write_split(parsed, run_folder(spark, "people-text-typed"), LINE_KEY, ["name", "age"]).accepted
 
 
 def people_text_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,20 +8,13 @@ a list of field names, all nullable strings.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.numbers import strict_int
 from tessera.functions.text import jvm_split, jvm_trim
-
-
-@dataclass
-class ParsedLines:
-    accepted: DataFrame
-    rejected: DataFrame
+from tessera.sources.quarantine import ParsedLines, split
 
 
 def runtime_schema(field_names: str) -> T.StructType:
@@ -51,17 +44,18 @@ def parse_delimited(
     """
     parts = jvm_split(F.col(line_col), sep)
     needed = len(schema.fields)
-    tagged = lines.select(*keep, line_col, parts.alias("_parts"))
+    staged = lines.select(*keep, line_col, parts.alias("_parts"))
     ok = F.coalesce(F.size("_parts") >= needed, F.lit(False))
-    accepted = tagged.filter(ok).select(
+    tagged = staged.select(
         *keep,
+        line_col,
         *[
             _field(F.col("_parts"), i, f.name in trimmed).cast(f.dataType).alias(f.name)
             for i, f in enumerate(schema.fields)
         ],
+        ok.alias("_ok"),
     )
-    rejected = tagged.filter(~ok).select(*keep, line_col)
-    return ParsedLines(accepted, rejected)
+    return split(tagged, keep, schema.fieldNames(), line_col)
 
 
 def parse_typed_people(
@@ -75,9 +69,7 @@ def parse_typed_people(
     parts = jvm_split(F.col(line_col), sep=",")
     tagged = lines.select(*keep, line_col, parts.alias("_parts"))
     age = strict_int(jvm_trim(F.get(F.col("_parts"), 1)), "int")
-    tagged = tagged.select(*keep, line_col, F.get(F.col("_parts"), 0).alias("name"), age.alias("_age"),
-                           F.size("_parts").alias("_n"))
-    ok = F.coalesce((F.col("_n") >= 2) & F.col("_age").isNotNull(), F.lit(False))
-    accepted = tagged.filter(ok).select(*keep, "name", F.col("_age").cast("bigint").alias("age"))
-    rejected = tagged.filter(~ok).select(*keep, line_col)
-    return ParsedLines(accepted, rejected)
+    ok = F.coalesce((F.size("_parts") >= 2) & age.isNotNull(), F.lit(False))
+    tagged = tagged.select(*keep, line_col, F.get(F.col("_parts"), 0).alias("name"),
+                           age.cast("bigint").alias("age"), ok.alias("_ok"))
+    return split(tagged, keep, ["name", "age"], line_col)

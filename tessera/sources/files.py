@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.json_lines import ParsedLines
+from tessera.sources.quarantine import ParsedLines
 
 CORRUPT_COLUMN = "_corrupt_record"
 

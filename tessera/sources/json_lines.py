@@ -14,12 +14,12 @@ beyond 64 bits (``DECIMAL(19,0)`` and wider). All of it runs in the JVM.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.quarantine import ParsedLines, split
+
 # JSON insignificant white space: space, tab, line feed and carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
@@ -32,19 +32,6 @@ _ACCEPTED_VARIANT_TYPES = {
 }
 
 
-@dataclass
-class ParsedLines:
-    """Accepted rows (declared columns) and quarantined lines (the raw line).
-
-    ``tagged`` holds every non-blank line once, with the verdict ``_ok``, the
-    declared columns and the raw line: what :func:`write_split` stores.
-    """
-
-    accepted: DataFrame
-    rejected: DataFrame
-    tagged: DataFrame | None = None
-
-
 def _member_ok(doc: Column, field: T.StructField) -> Column:
     accepted = _ACCEPTED_VARIANT_TYPES.get(type(field.dataType))
     if accepted is None:
@@ -89,32 +76,7 @@ def parse_json_lines(
 
     checked = F.transform(F.array(F.try_parse_json(line)), verdict)
     tagged = non_blank.select(*keep, line_col, F.inline(checked))
-    accepted = tagged.filter("_ok").select(*keep, *schema.fieldNames())
-    rejected = tagged.filter(~F.col("_ok")).select(*keep, line_col)
-    return ParsedLines(accepted, rejected, tagged)
-
-
-def write_split(parsed: ParsedLines, target: str, keep: tuple[str, ...], fields: list[str],
-                line_col: str = "line") -> ParsedLines:
-    """Store accepted rows and the quarantine in one pass over the input, then read both back.
-
-    ``target`` (a new folder) gets ``_ok=true`` (accepted rows, declared columns)
-    and ``_ok=false`` (the quarantine: raw lines). Each line is parsed once,
-    however many consumers read the two tables afterwards.
-    """
-    ok = F.col("_ok")
-    stored = parsed.tagged.select(
-        *keep,
-        *[F.when(ok, F.col(f)).alias(f) for f in fields],
-        F.when(~ok, F.col(line_col)).alias(line_col),
-        ok,
-    )
-    stored.write.mode("errorifexists").partitionBy("_ok").parquet(target)
-    back = parsed.tagged.sparkSession.read.schema(stored.schema).parquet(target)
-    return ParsedLines(
-        back.filter(F.col("_ok")).select(*keep, *fields),
-        back.filter(~F.col("_ok")).select(*keep, line_col),
-    )
+    return split(tagged, keep, schema.fieldNames(), line_col)
 
 
 def infer_json_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -62,14 +62,18 @@ def start_batch_word_count(
     count_type: str = "bigint",
     trigger: dict | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Count words per ``interval_seconds`` of event time in each micro-batch.
 
     Only ``value`` and ``ts`` are read; ``topics`` restricts the input. Each
     batch's (batch_start, word, number) rows go to ``sink`` and, with
-    ``preview_rows``, the first rows to the console.
+    ``preview_rows``, the first rows to the console. ``partitions`` rebalances
+    each micro-batch before tokenising, for sources with few, large partitions.
     """
     values = _select_topics(messages, topics).select("ts", "value")
+    if partitions:
+        values = values.repartition(partitions)
     deliver = fan_out(sink, console_preview(preview_rows) if preview_rows else None)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -220,3 +220,13 @@ def test_emitted_windows_track_late_rows_across_batches(spark, scratch):
     # The late "a" at second 2 (third batch) re-emits windows 10..30 with the full count.
     late = {r.window_end.second: r.number for r in emitted.filter("batch_id = 2 AND word = 'a'").collect()}
     assert late == {10: 3, 20: 4, 30: 4}
+
+
+def test_rebalanced_word_count_gives_the_same_counts(spark, scratch):
+    src = f"{scratch}/src"
+    msgs = _messages(spark, TEXT)
+    _stage(spark, src, [msgs])
+    sink = ParquetBatchSink(f"{scratch}/out")
+    start_batch_word_count(replay_stream(spark, src), sink, f"{scratch}/cp", interval_seconds=2, preview_rows=None,
+                           trigger=BOUNDED, partitions=5).awaitTermination()
+    assert rows(summed_interval_counts(read_batch_table(spark, sink.path))) == rows(interval_word_counts(msgs, 2))
