@@ -9,7 +9,6 @@ number rather than failing the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.tables import bind_schema, describe_schema
