@@ -115,3 +115,43 @@ def test_encode_text_messages_law(spark):
     again = tokenize(enc.filter("line_no != 4").withColumnRenamed("value", "v"), "v", keep=("line_no",))
     first = tokenize(df.filter("line_no != 4"), "line", keep=("line_no",))
     assert rows(again) == rows(first)
+
+
+def _split_dropping_trailing(s, sep):
+    if s == "":
+        return [""]
+    parts = s.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _parse_plain(value):
+    """The record rule in plain Python: None means the payload is rejected."""
+    import re
+
+    if value is None:
+        return None
+    fields = _split_dropping_trailing(value, ",")
+    if len(fields) != 2:
+        return (1, value)
+    if re.fullmatch(r"[+-]?[0-9]+", fields[0]) and -(2**31) <= int(fields[0]) < 2**31:
+        return (int(fields[0]), fields[1])
+    return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=",+-0129ab ٣", max_size=12),
+                          st.from_regex(r"[+-]?[0-9]{1,12},[a-z]{0,3},?", fullmatch=True)),
+                min_size=1, max_size=25))
+def test_parsing_matches_plain_rule(spark, values):
+    df = spark.createDataFrame([("t", 0, i, "tb2", v) for i, v in enumerate(values)], KEYED)
+    routed = msg.route_by_key(df)
+    got = {r.msg_offset: (r.id, r.word) for r in msg.parse_records(routed).collect()}
+    rejected = {r.msg_offset for r in msg.record_rejects(routed).collect()}
+    for i, v in enumerate(values):
+        want = _parse_plain(v)
+        if want is None:
+            assert i in rejected and i not in got, v
+        else:
+            assert got.get(i) == want, v
