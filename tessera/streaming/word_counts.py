@@ -4,7 +4,8 @@
   time (2 s, 3 s, ...), counts restarting in every interval.
 * :func:`start_pane_word_count` - 10-second pane counts kept in a table of
   batches; sliding 10-minute counts are derived from it at any time and hold
-  every row however late it arrives.
+  every row however late it arrives. Optionally every batch also emits the
+  windows it changed (:func:`latest_windows` reads the current counts).
 * :func:`start_sliding_word_count_watermark` - sliding counts emitted once per
   closed window through Spark's state store; rows later than the watermark
   delay are dropped.
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.windows import interval_start, pane_counts, sliding_from_panes
-from tessera.sinks.files import read_batch_table
 from tessera.operators.words import tokenize
+from tessera.sinks.files import read_batch_table
 from tessera.sources.streams import parse_topics
 from tessera.streaming.sinks import BatchSink, console_preview, fan_out
 
