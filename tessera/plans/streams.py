@@ -22,7 +22,7 @@ from tessera.sinks.files import read_batch_table
 from tessera.sinks.jdbc import JdbcTarget
 from tessera.sources.streams import heartbeat_stream, kafka_stream, replay_stream, socket_stream
 from tessera.sources.tables import read_table
-from tessera.streaming.routed import final_routed_counts, start_routed_sql
+from tessera.streaming.routed import final_routed_counts, start_route_panes, start_routed_sql
 from tessera.streaming.sinks import BatchSink, JdbcBatchSink, ParquetBatchSink
 from tessera.streaming.word_counts import (
     start_batch_word_count,
@@ -149,6 +149,9 @@ def sliding_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted records of tb1 and tb2 over the 10 minutes before each 10-second end.
 
     Returns window_end, tb, total for windows holding at least one record.
+    Computed directly over the stored messages: per-route 10-second pane counts
+    of the accepted records, summed into windows. The live form,
+    :func:`sliding_route_counts_job`, stores the same panes every 10 seconds.
     """
     messages = read_table(spark, folder, "keyed_messages", ["topic", "part", "msg_offset", "key", "value", "ts"])
     records = parse_records(route_by_key(messages, extra=("ts",)), ident=("route", "ts"))
@@ -237,6 +240,20 @@ def routed_stream_job(
     return start_routed_sql(stream, sink, checkpoint, quarantine=ParquetBatchSink(quarantine_path))
 
 
+def sliding_route_counts_job(
+    spark: SparkSession, brokers: str, topics: str, pane_table: str, quarantine_path: str, checkpoint: str,
+    group_id: str | None = None, security_protocol: str | None = None,
+) -> StreamingQuery:
+    """Every 10 seconds: store per-route pane counts of accepted records in ``pane_table``.
+
+    Read the windows with ``sliding_from_panes(panes, ["tb"], 600, 10, count_col="total")``.
+    """
+    stream = kafka_stream(spark, brokers=brokers, topics=topics, group_id=group_id,
+                          security_protocol=security_protocol, starting_offsets="earliest")
+    return start_route_panes(stream, ParquetBatchSink(pane_table), checkpoint,
+                             quarantine=ParquetBatchSink(quarantine_path))
+
+
 def append_word_counts(spark: SparkSession, folder: str, target: JdbcTarget) -> DataFrame:
     """Append (word, number int) for every word of the text messages to ``target``; no updates."""
     from tessera.plans.messages import word_count

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.messages import DEFAULT_ROUTES, route_by_key, tag_records
-from tessera.operators.windows import interval_start
+from tessera.operators.windows import interval_start, pane_counts
 from tessera.streaming.sinks import BatchSink
 
 # Name of the per-batch view listing the intervals present in the batch.
@@ -106,6 +106,51 @@ def start_routed_sql(
     return writer.start()
 
 
+def start_route_panes(
+    messages: DataFrame,
+    sink: BatchSink,
+    checkpoint: str,
+    routes: Sequence[str] = DEFAULT_ROUTES,
+    pane_seconds: int = 10,
+    quarantine: BatchSink | None = None,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Store (pane_start, tb, total) of accepted records per route for every micro-batch.
+
+    Sliding route counts are summed from the stored panes
+    (:func:`tessera.operators.windows.sliding_from_panes` with key ``tb``).
+    """
+    stream = messages.select("topic", "part", "msg_offset", "key", "value", "ts")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        tagged = tag_records(route_by_key(batch, routes, extra=("ts",)))
+        if quarantine is not None:
+            cached = tagged.persist()
+            try:
+                quarantine(cached.filter(~F.col("accepted")).select("route", "topic", "part", "msg_offset", "ts",
+                                                                    "value"), batch_id)
+                sink(_route_panes(cached, pane_seconds), batch_id)
+            finally:
+                cached.unpersist()
+        else:
+            sink(_route_panes(tagged, pane_seconds), batch_id)
+
+    writer = (
+        stream.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": f"{pane_seconds} seconds"}))
+    )
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
+def _route_panes(tagged: DataFrame, pane_seconds: int) -> DataFrame:
+    accepted = tagged.filter("accepted").select(F.col("route").alias("tb"), "ts")
+    return pane_counts(accepted, ["tb"], pane_seconds, count_col="total")
+
+
 def final_routed_counts(written: DataFrame, stored_table: str = "tmp") -> DataFrame:
     """One (batch_start, tb, total) per interval and label from the sink's rows.
 

@@ -230,3 +230,22 @@ def test_rebalanced_word_count_gives_the_same_counts(spark, scratch):
     start_batch_word_count(replay_stream(spark, src), sink, f"{scratch}/cp", interval_seconds=2, preview_rows=None,
                            trigger=BOUNDED, partitions=5).awaitTermination()
     assert rows(summed_interval_counts(read_batch_table(spark, sink.path))) == rows(interval_word_counts(msgs, 2))
+
+
+def test_route_panes_stream_matches_direct_computation(spark, scratch):
+    from tessera.operators.messages import parse_records, route_by_key
+    from tessera.streaming.routed import start_route_panes
+
+    src = f"{scratch}/src"
+    items = [(1, "tb1", "1,a"), (2, "tb2", "x,y"), (5, "tb2", "b"), (14, "tb1", "3,c"), (33, "tb1", None),
+             (650, "tb2", "4,d"), (3, "tb1", "5,e")]
+    msgs = _messages(spark, items)
+    _stage(spark, src, [msgs.filter("msg_offset < 4"), msgs.filter("msg_offset >= 4")])
+    panes = ParquetBatchSink(f"{scratch}/panes")
+    start_route_panes(replay_stream(spark, src, max_files_per_trigger=1), panes, f"{scratch}/cp",
+                      quarantine=ParquetBatchSink(f"{scratch}/rejects"), trigger=BOUNDED).awaitTermination()
+    streamed = sliding_from_panes(read_batch_table(spark, panes.path), ["tb"], 600, 10, count_col="total")
+    records = parse_records(route_by_key(msgs, extra=("ts",)), ident=("route", "ts")).withColumnRenamed("route", "tb")
+    direct = sliding_from_panes(pane_counts(records, ["tb"], 10, count_col="total"), ["tb"], 600, 10, count_col="total")
+    assert rows(streamed) == rows(direct)
+    assert read_batch_table(spark, f"{scratch}/rejects").count() == 2
