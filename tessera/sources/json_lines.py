@@ -66,10 +66,14 @@ def parse_json_lines(
     """
     line = F.col(line_col)
     non_blank = lines.filter(line.isNotNull() & (F.btrim(line, F.lit(JSON_WHITESPACE)) != F.lit("")))
-    looks_like_object = F.endswith(F.rtrim(line, F.lit(JSON_WHITESPACE)), F.lit("}"))
+    # A line that parses as JSON is one object exactly when its first and last
+    # non-blank characters are braces (this also refuses trailing text).
+    braced = F.startswith(F.ltrim(line, F.lit(JSON_WHITESPACE)), F.lit("{")) & F.endswith(
+        F.rtrim(line, F.lit(JSON_WHITESPACE)), F.lit("}")
+    )
 
     def verdict(doc: Column) -> Column:
-        ok = F.startswith(F.schema_of_variant(doc), F.lit("OBJECT<")) & looks_like_object
+        ok = doc.isNotNull() & braced
         for field in schema.fields:
             ok = ok & _member_ok(doc, field)
         return F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"), *[_member_value(doc, f) for f in schema.fields])
