@@ -52,3 +52,16 @@ def test_sliding_windows_shuffle_pane_rows_once(spark):
     plan = _plan(windows)
     # One exchange to build panes, one to route panes to window buckets; none after the expansion.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_lateness_running_max_is_per_block(spark, folder):
+    from tessera.plans import streams
+
+    plan = _plan(streams.message_lateness(spark, folder))
+    # The row-level window (a range frame over offsets) is partitioned by block, so no
+    # task holds a whole topic partition; only the small per-block table uses (topic, part).
+    starts = [i for i in range(len(plan)) if plan.startswith("RangeFrame", i)]
+    assert starts
+    for i in starts:
+        spec = plan[plan.rfind("windowspecdefinition(", 0, i):i]
+        assert "_block" in spec
