@@ -249,3 +249,15 @@ def test_route_panes_stream_matches_direct_computation(spark, scratch):
     direct = sliding_from_panes(pane_counts(records, ["tb"], 10, count_col="total"), ["tb"], 600, 10, count_col="total")
     assert rows(streamed) == rows(direct)
     assert read_batch_table(spark, f"{scratch}/rejects").count() == 2
+
+
+def test_replay_reads_a_single_table_file_or_a_folder(spark, scratch):
+    msgs = _messages(spark, TEXT)
+    _stage(spark, f"{scratch}/folder", [msgs.filter("msg_offset < 6"), msgs.filter("msg_offset >= 6")])
+    single = f"{scratch}/folder/part-0000.parquet"
+    for path, expected in [(single, 6), (f"{scratch}/folder", len(TEXT))]:
+        out = f"{scratch}/out-{expected}"
+        q = replay_stream(spark, path).writeStream.format("parquet").option("path", out) \
+            .option("checkpointLocation", out + "-cp").trigger(availableNow=True).start()
+        q.awaitTermination()
+        assert spark.read.parquet(out).count() == expected
