@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass
@@ -49,6 +49,7 @@ def append_jdbc(df: DataFrame, target: JdbcTarget) -> None:
     df.write.format("jdbc").options(**target.options()).mode("append").save()
 
 
-def read_jdbc(spark, target: JdbcTarget) -> DataFrame:
+def read_jdbc(spark: SparkSession, target: JdbcTarget) -> DataFrame:
+    """Read ``target.table`` back, for checking what a job appended."""
     opts = {k: v for k, v in target.options().items() if k not in ("batchsize", "numPartitions", "createTableColumnTypes")}
     return spark.read.format("jdbc").options(**opts).load()
