@@ -9,8 +9,9 @@
 3. The others meet in buckets of equal sketch bands. Each first meets only the
    smallest id it shares a bucket with; links are confirmed on the full sets.
    Afterwards only documents of one bucket that are still in different
-   components meet, so a large group of near copies costs a star of
-   comparisons, not all of its pairs.
+   components meet, first by their sketches inside the task that holds the
+   bucket, so a large group of near copies costs a star of comparisons and the
+   few pairs near the threshold, not all of its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tessera.session import run_folder
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 64, 12
+TILE_ROWS, TASK_ROWS = 1000, 20_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -117,12 +119,66 @@ def _sketch_tasks(bands: int, rows: int):
     return run
 
 
-def _set_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, texts = batch.column(0), text_column(batch.column(1))
-        for first, part in text_slices(texts):
-            shingles, bounds = shingle_sets(part)
-            yield pa.record_batch([ids.slice(first, len(part)), _lists(shingles, bounds)], names=["id", "shingles"])
+def _set_tasks(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column(0), text_column(batch.column(1))
+            for first, part in text_slices(texts):
+                shingles, bounds = shingle_sets(part)
+                short = (mix(sketch(shingles, bounds, size)) & np.uint64(255)).astype(np.uint8)
+                yield pa.record_batch(
+                    [ids.slice(first, len(part)), _lists(shingles, bounds), pa.array([x.tobytes() for x in short])],
+                    names=["id", "shingles", "short"])
+
+    return run
+
+
+def _meetings(least: float):
+    """Pairs of one bucket whose shortened sketches agree in a share of at least ``least`` coordinates."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("band", "ascending"), ("tiles", "ascending")])
+        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
+        side = table["tile"].to_numpy()
+        short = np.frombuffer(b"".join(table["short"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        key = np.stack([table["band"].to_numpy(), table["tiles"].to_numpy()])
+        edges = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+        found = []
+        for first, last in zip(np.append(0, edges), np.append(edges, len(ids))):
+            crossed = side[first:last].min() != side[first:last].max()
+            for i in range(first, last - 1):
+                others = np.arange(i + 1, last)
+                others = others[component[others] != component[i]]
+                if crossed:
+                    others = others[side[others] != side[i]]
+                alike = others[(short[others] == short[i]).mean(axis=1) >= least] if len(others) else others
+                found.append(np.stack([np.minimum(ids[alike], ids[i]), np.maximum(ids[alike], ids[i])]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return run
+
+
+def _unlinked_meetings(placed: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
+    """Pairs that share a bucket but no component yet and may reach the similarity.
+
+    Large buckets are dealt into tiles, and each two tiles meet in a task of
+    their own. Sketches rule out a pair only when it lies five standard errors
+    below the similarity; the others are for the full sets to judge.
+    """
+    open_buckets = placed.groupBy("band").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")).where("x < y")
+    tile_count = F.ceil(F.col("members") / TILE_ROWS)
+    rows = placed.join(open_buckets.select("band", tile_count.alias("n")), "band").withColumn(
+        "tile", F.pmod(F.xxhash64("id"), F.col("n"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)))
+    rows = rows.withColumn("tiles", F.least("tile", "other") * F.col("n") + F.greatest("tile", "other"))
+    rows = rows.join(sets.select("id", "short"), "id")
+    share = percent / 100
+    least = share - 5 * (share * (1 - share) / size) ** 0.5
+    tasks = placed.count() // TASK_ROWS + 1
+    groups = F.pmod(F.xxhash64("band", "tiles"), F.lit(tasks)).alias("task")
+    return rows.groupBy(groups).applyInArrow(_meetings(least), "a bigint, b bigint").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,17 +223,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85,
 
     met = buckets.select("id").distinct()
     sets = stored(texts.withColumnRenamed("doc_id", "id").join(met, "id", "left_semi").mapInArrow(
-        _set_tasks, "id bigint, shingles array<bigint>"), f"{run}/sets")
+        _set_tasks(bands * rows), "id bigint, shingles array<bigint>, short binary"), f"{run}/sets")
     stars = buckets.where("least < id").groupBy(F.col("id").alias("a")).agg(F.min("least").alias("b"))
     links = stored(_linked(stars, sets, percent), f"{run}/star-links")
     component = connected_components(spark, links)
 
     placed = stored(buckets.select("band", "id").join(component, "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("component")), f"{run}/placed")
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_rows = placed.join(split.select("band"), "band", "left_semi")
-    other = open_rows.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = open_rows.withColumnRenamed("id", "a").join(other, "band").where("component < other").select("a", "b").distinct()
+    pairs = _unlinked_meetings(placed, sets, percent, bands * rows)
     more = _linked(pairs, sets, percent)
     component = connected_components(spark, links.union(more))
 
