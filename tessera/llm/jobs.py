@@ -1,17 +1,53 @@
-"""Ready-made corpus jobs ``(spark, folder) -> DataFrame`` over a folder of Parquet tables."""
+"""Ready-made corpus jobs ``(spark, folder) -> DataFrame`` over a folder of Parquet tables.
+
+Jobs that need a vocabulary file find it in the folder that the environment
+variable ``TOKENIZER_DIR`` names, here and on the executors.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import near_duplicates
-from tessera.session import table_path
+from tessera.llm import chunked_encoding, near_duplicates, repeated_passages, token_counts, token_store
+from tessera.session import run_folder, table_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4096."""
+    return token_counts.token_counts(_documents(spark, folder), _tokenizer("piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    coded = chunked_encoding.encode_and_decode(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur twice."""
+    parsed = repeated_passages.repeated_passages(spark, _documents(spark, folder))
+    return parsed.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to shard files and read them back by key."""
+    docs, store = _documents(spark, folder), run_folder(spark, "token-store")
+    token_store.write_token_store(spark, docs, _tokenizer("word_bpe_49k.json"), store, end_id=2)
+    return token_store.stored_documents(spark, store, docs.select("doc_id"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near copies (85 % of five-word shingles) of every document."""
     return near_duplicates.near_duplicates(spark, _documents(spark, folder))

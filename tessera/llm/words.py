@@ -77,6 +77,7 @@ class Words:
     """The words of a slice of texts, in order."""
 
     data: np.ndarray      #: bytes of all texts
+    offset: np.ndarray    #: first byte of each text, and the total
     start: np.ndarray     #: first byte of each word
     end: np.ndarray       #: byte after each word
     text: np.ndarray      #: text that each word belongs to
@@ -100,7 +101,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(data, start, end, text, first, span_hashes(data, start, end))
+    return Words(data, offsets, start, end, text, first, span_hashes(data, start, end))
 
 
 @lru_cache(maxsize=1)
