@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.llm.pieces import gather, load_tokenizer, piece_encoder, safe_cuts, tiles
+from tessera.llm.pieces import SLICE_BYTES, gather, load_tokenizer, piece_encoder, safe_cuts, tiles
 from tessera.llm.words import text_bytes, text_column, text_slices
 
 HASHED_BYTES = 16
 CHUNK_BYTES = 512
-STORE_BYTES = 48 << 20
+STORE_BYTES = 32 << 20
 
 
 def chunk_cuts(data: np.ndarray, cuts: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
@@ -119,7 +119,7 @@ def _encode_tasks(path: str):
         encoder = _chunk_encoder(path)
         for batch in batches:
             doc_ids, texts = batch.column(0), text_column(batch.column(1))
-            for first, part in text_slices(texts):
+            for first, part in text_slices(texts, SLICE_BYTES, 1 << 14):
                 ids, bounds = encoder.encode(part)
                 yield pa.record_batch([
                     doc_ids.slice(first, len(part)), pa.array(np.diff(bounds)),

@@ -22,6 +22,11 @@ _WIDE_BLANK = np.zeros(256, dtype=bool)
 _WIDE_BLANK[[0xC2, 0x80, 0x81, 0x9A]] = True
 
 
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
+FOLD[0x0A] = 0x20
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str):
     """The tokenizer of a JSON file, loaded once in each worker process."""
@@ -61,29 +66,48 @@ def gather(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np
 
 
 class PieceEncoder:
-    """Token ids of pieces; keeps those of frequent pieces up to ``max_pieces`` between calls."""
+    """Token ids of pieces; keeps those of recent pieces, at most twice ``max_pieces``."""
 
-    def __init__(self, path: str, max_pieces: int = 400_000):
+    def __init__(self, path: str, max_pieces: int = 450_000):
         self.tokenizer = load_tokenizer(path)
         self.max_pieces = max_pieces
-        self.ids: dict[bytes, bytes] = {}
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.special = [x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Whether case and blanks never reach the vocabulary, so pieces that differ in them only are one.
+        self.folds = self.tokenizer.encode("\nA bC", add_special_tokens=False).ids == \
+            self.tokenizer.encode("a Bc", add_special_tokens=False).ids
 
     def distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each of the distinct ``pieces``, one after the other, and their bounds."""
         keys = pieces.to_pylist()
-        known = self.ids
-        new = [x for x in keys if x not in known]
+        if len(self.recent) > self.max_pieces:
+            self.recent, self.older = {}, self.recent
+        known, older = self.recent, self.older
+        new = []
+        for x in keys:
+            if x not in known:
+                if x in older:
+                    known[x] = older[x]
+                else:
+                    new.append(x)
         if new:
-            if len(known) + len(new) > self.max_pieces:
-                known = self.ids = {x: known[x] for x in keys if x in known}
             coded = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in new], add_special_tokens=False)
             known.update((x, array("I", e.ids).tobytes()) for x, e in zip(new, coded))
         rows = [known[x] for x in keys]
         bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in rows], dtype=np.int64)))
         return np.frombuffer(b"".join(rows), dtype=np.uint32), bounds
 
+    def _folded(self, data: np.ndarray) -> np.ndarray:
+        """The same bytes with A-Z as a-z and line ends as spaces, unless a special token could arise from that."""
+        folded = FOLD[data]
+        whole = folded.tobytes()
+        return data if any(x in whole for x in self.special) else folded
+
     def encode(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces between ``cuts`` in order, and the bounds of each piece's ids."""
+        if self.folds:
+            data = self._folded(data)
         coded = tiles(data, cuts).dictionary_encode()
         ids, bounds = self.distinct(coded.dictionary)
         return gather(ids, bounds, coded.indices.to_numpy())
@@ -95,6 +119,9 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+SLICE_BYTES = 8 << 20
+
+
 def encode_texts(texts: pa.Array, encoder: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a slice of whole texts, and where each text's ids begin."""
     data, offsets = text_bytes(texts)

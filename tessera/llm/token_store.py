@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import stored
-from tessera.llm.pieces import encode_texts, load_tokenizer, piece_encoder
+from tessera.llm.pieces import SLICE_BYTES, encode_texts, load_tokenizer, piece_encoder
 from tessera.llm.words import mix, text_column, text_slices
 
 SHARD_BYTES = 32 << 20
@@ -47,7 +47,7 @@ def _write_tasks(tokenizer_path: str, folder: str, end_id: int, width: int):
         name = f"{shard:06d}-{uuid.uuid4().hex}.ids"
         for batch in batches:
             keys, texts = batch.column(0), text_column(batch.column(1))
-            for first, part in text_slices(texts):
+            for first, part in text_slices(texts, SLICE_BYTES, 1 << 14):
                 if out is None:
                     files, path = _open_folder(folder)
                     files.create_dir(path, recursive=True)
