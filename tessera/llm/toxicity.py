@@ -10,6 +10,7 @@ it whole. The network is trained here with numpy on labelled texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ WORD_ROWS, PAIR_ROWS, WIDTH, STATE = 1 << 15, 1 << 11, 8, 8
 TRAINING_TEXTS, EPOCHS = 6000, 6
 
 
-def _windows(words: Words, start: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, length and text of each window; a text without words has an empty one."""
     count = np.diff(words.first)
     number = np.maximum(1, -(-(count - WINDOW) // STRIDE) + 1)
@@ -145,6 +146,10 @@ class ToxicityModel:
         order = np.lexsort((-scores, text))
         top = order[np.searchsorted(text[order], np.arange(len(labels)))]
         first, length, _ = (x[top] for x in _windows(words))
+        ends = np.cumsum(length)
+        own = np.repeat(first - (ends - length), length) + np.arange(ends[-1])
+        first = ends - length
+        words = replace(words, start=words.start[own], end=words.end[own], hash=words.hash[own])
         number, rows, pairs, bounds, vectors = self._word_inputs(words)
         if not len(vectors):
             return
