@@ -123,12 +123,14 @@ def fill_intervals(
 
     Every interval gets one row per label: counts for ``labels`` default to 0;
     labels in ``constant_labels`` take their value from any reported interval.
+    The first and last start are fetched (two numbers) and the grid between them
+    is a distributed range, however long it is.
     """
-    bounds = results.agg(F.min(start_col).alias("_lo"), F.max(start_col).alias("_hi"))
-    step = F.make_dt_interval(secs=F.lit(interval_seconds))
-    grid = bounds.select(F.explode(F.sequence("_lo", "_hi", step)).alias(start_col)).where(
-        F.col(start_col).isNotNull()
-    )
+    micros = F.unix_micros(start_col)
+    first, last = results.agg(F.min(micros), F.max(micros)).first()
+    step = interval_seconds * MICROS
+    stop = (first, first) if first is None else (first, last + step)
+    grid = results.sparkSession.range(stop[0] or 0, stop[1] or 0, step).select(F.timestamp_micros("id").alias(start_col))
     all_labels = [*labels, *constant_labels]
     cells = grid.select(start_col, F.explode(F.array(*[F.lit(x) for x in all_labels])).alias(label_col))
     constants = results.filter(F.col(label_col).isin(list(constant_labels))).groupBy(label_col).agg(

@@ -16,6 +16,7 @@ from tessera.operators.tables import distinct_union, labelled_count
 from tessera.operators.words import count_words, tokenize
 from tessera.session import run_folder, table_path
 from tessera.sinks.messages import publish
+from tessera.sources.quarantine import split, write_split
 from tessera.sources.tables import read_table, register_stored_table
 
 # Name under which the stored (id, word) table is registered in the catalog.
@@ -75,8 +76,15 @@ def route_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Routed payloads parsed to records: route, topic, part, msg_offset, id, word."""
-    return msg.parse_records(_routed(spark, folder))
+    """Routed payloads parsed to records: route, topic, part, msg_offset, id, word.
+
+    Records and rejected payloads are stored in one pass, split by verdict; the
+    rejects stay in the job's folder under ``_ok=false``.
+    """
+    tagged = msg.tag_records(_routed(spark, folder)).withColumnRenamed("accepted", "_ok")
+    keep, fields = ["route", *msg.MESSAGE_ID], ["id", "word"]
+    parsed = split(tagged, keep, fields, "value")
+    return write_split(parsed, run_folder(spark, "parse-records"), keep, fields, "value").accepted
 
 
 def parse_record_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ number rather than failing the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.tables import bind_schema, describe_schema
@@ -66,7 +67,9 @@ def people_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def people_age_plus_one(spark: SparkSession, folder: str) -> DataFrame:
     load_people_json(spark, folder)
-    return spark.sql("SELECT name, age + 1 AS age_plus_one FROM people")
+    # The largest age wraps around to the smallest, as 64-bit integers do on the JVM.
+    return spark.sql("SELECT name, CASE WHEN age = 9223372036854775807 THEN bigint('-9223372036854775808') "
+                     "ELSE age + 1 END AS age_plus_one FROM people")
 
 
 def people_older_than_21(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,12 +94,6 @@ def people_global_view_query(spark: SparkSession, folder: str) -> DataFrame:
     return other.sql("SELECT name, age FROM global_temp.people")
 
 
-def people_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Fields of the bound person table: column_name, data_type, nullable."""
-    people = load_people_json(spark, folder).select(*PERSON.fieldNames())
-    return describe_schema(spark, people.schema)
-
-
 def people_json_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Schema Spark's JSON reader infers from all raw people lines, without a declared schema.
 
@@ -147,6 +144,19 @@ def people_text_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return parse_typed_people(_lines(spark, folder, "people_text")).rejected
 
 
+def people_sources_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """People by name and age in either source: name, age, json_rows, text_rows.
+
+    Shows people that one source lacks or repeats. Names compare exactly; a
+    missing name or age equals only another missing one. Both sources are counted
+    in one grouping with partial sums, so no join meets missing keys.
+    """
+    json = load_people_json(spark, folder).select("name", "age", F.lit(1).alias("j"), F.lit(0).alias("t"))
+    text = parse_typed_people(_lines(spark, folder, "people_text")).accepted.select(
+        "name", "age", F.lit(0).alias("j"), F.lit(1).alias("t"))
+    return json.unionByName(text).groupBy("name", "age").agg(F.sum("j").alias("json_rows"), F.sum("t").alias("text_rows"))
+
+
 def user_profiles_parquet_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy user_profiles to a new Parquet folder and read the copy back."""
     target = run_folder(spark, "user-profiles-copy")
@@ -185,7 +195,7 @@ FROM checked WHERE ok
 PEOPLE_JSON_REJECTS_SQL = _PERSON_LINES + "SELECT file, line_no, line FROM checked WHERE NOT ok"
 
 PEOPLE_NAMES_SQL = f"SELECT name FROM ({PEOPLE_JSON_TABLE_SQL})"
-PEOPLE_AGE_PLUS_ONE_SQL = f"SELECT name, age + 1 AS age_plus_one FROM ({PEOPLE_JSON_TABLE_SQL})"
+PEOPLE_AGE_PLUS_ONE_SQL = f"SELECT name, (age::HUGEINT + 1 - CASE WHEN age = 9223372036854775807 THEN 18446744073709551616::HUGEINT ELSE 0 END)::BIGINT AS age_plus_one FROM ({PEOPLE_JSON_TABLE_SQL})"
 PEOPLE_OLDER_THAN_21_SQL = f"SELECT name, age FROM ({PEOPLE_JSON_TABLE_SQL}) WHERE age > 21"
 PEOPLE_COUNT_BY_AGE_SQL = f"SELECT age, count(*)::BIGINT AS count FROM ({PEOPLE_JSON_TABLE_SQL}) GROUP BY age"
 PEOPLE_GLOBAL_VIEW_QUERY_SQL = f"SELECT name, age FROM ({PEOPLE_JSON_TABLE_SQL})"
@@ -217,3 +227,9 @@ SELECT file, line_no, line FROM g WHERE NOT coalesce({_TYPED_OK}, false)
 """
 
 USER_PROFILES_PARQUET_COPY_SQL = "SELECT * FROM user_profiles"
+
+PEOPLE_SOURCES_COMPARE_SQL = f"""
+SELECT name, age, count(*) FILTER (WHERE s = 'json')::BIGINT AS json_rows, count(*) FILTER (WHERE s = 'text')::BIGINT AS text_rows
+FROM (SELECT name, age, 'json' AS s FROM ({PEOPLE_JSON_TABLE_SQL})
+      UNION ALL SELECT name, age, 'text' FROM ({PEOPLE_TEXT_TYPED_SQL})) GROUP BY name, age
+"""

@@ -13,17 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.arrival import lateness_histogram
+from tessera.operators.arrival import arrival_lateness, lateness_histogram
 from tessera.operators.messages import parse_records, route_by_key
 from tessera.operators.windows import fill_intervals, keep_zero_windows, pane_counts, sliding_from_panes
 from tessera.plans.messages import FIELDS_SQL_EXPR, STORED_TABLE, TOKENS_SQL_EXPR, register_tmp
 from tessera.session import run_folder, table_path
 from tessera.sinks.files import read_batch_table
 from tessera.sinks.jdbc import JdbcTarget
-from tessera.sources.streams import heartbeat_stream, kafka_stream, replay_stream, socket_stream
+from tessera.sources.streams import (
+    MESSAGE_COLUMNS,
+    heartbeat_stream,
+    kafka_stream,
+    replay_in_slices,
+    replay_stream,
+    socket_stream,
+)
 from tessera.sources.tables import read_table
 from tessera.streaming.routed import final_routed_counts, start_route_panes, start_routed_sql
-from tessera.streaming.sinks import BatchSink, JdbcBatchSink, ParquetBatchSink
+from tessera.streaming.sinks import BatchSink, JdbcBatchSink, PaneBatchSink, ParquetBatchSink
 from tessera.streaming.word_counts import (
     start_batch_word_count,
     start_pane_word_count,
@@ -38,12 +45,20 @@ GROUP_TOPICS = "lines-eu,lines-us"
 BOUNDED = {"availableNow": True}
 
 
+# Most that one micro-batch takes from stored files and from a broker; the rest waits for the next.
+BATCH_FILES = 256
+BATCH_MESSAGES = 5_000_000
+
+# Slices of the replay whose watermark has to move.
+WATERMARK_SLICES = 8
+
+
 def _text_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return replay_stream(spark, table_path(folder, "text_messages"))
+    return replay_stream(spark, table_path(folder, "text_messages"), max_files_per_trigger=BATCH_FILES)
 
 
 def _keyed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return replay_stream(spark, table_path(folder, "keyed_messages"))
+    return replay_stream(spark, table_path(folder, "keyed_messages"), max_files_per_trigger=BATCH_FILES)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -110,12 +125,17 @@ def sliding_word_count_keep_zeros(spark: SparkSession, folder: str) -> DataFrame
 def sliding_word_count_watermark(spark: SparkSession, folder: str, delay: str = "1 minute") -> DataFrame:
     """Sliding counts emitted once per closed window; rows later than ``delay`` are dropped.
 
-    Windows still open when the replay ends (the watermark has not passed their
-    end) are not emitted.
+    The messages arrive in slices, in the order of their offsets, and the
+    watermark moves after each one: rows that lie further back than ``delay`` are
+    dropped, and the state holds the windows of about one slice. Windows still
+    open when the replay ends (the watermark has not passed their end) are not
+    emitted.
     """
     run = run_folder(spark, "sliding-watermark")
-    _finish(start_sliding_word_count_watermark(_text_stream(spark, folder), f"{run}/windows", f"{run}/checkpoint",
-                                               delay=delay, trigger=BOUNDED))
+    replay_in_slices(
+        spark, read_table(spark, folder, "text_messages", list(MESSAGE_COLUMNS)), run,
+        lambda stream, checkpoint: start_sliding_word_count_watermark(
+            stream, f"{run}/windows", checkpoint, delay=delay, trigger=BOUNDED), WATERMARK_SLICES)
     return spark.read.schema("window_end timestamp, word string, number bigint").parquet(f"{run}/windows")
 
 
@@ -171,6 +191,20 @@ def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return lateness_histogram(messages)
 
 
+def watermark_drop_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that a watermark would drop, per topic and delay: topic, delay_seconds, dropped.
+
+    Delays double from 1 to 65536 seconds. Each topic partition has its own
+    watermark, the latest time of its earlier arrivals less the delay. Confirms a
+    delay chosen from :func:`message_lateness`.
+    """
+    late = arrival_lateness(read_table(spark, folder, "text_messages", ["topic", "part", "msg_offset", "ts"]))
+    delays = [1 << k for k in range(17)]
+    counts = late.groupBy("topic").agg(*[F.count_if(F.col("late_us") > d * 1_000_000).alias(str(d)) for d in delays])
+    cells = F.array(*[F.struct(F.lit(d).cast("bigint").alias("delay_seconds"), F.col(str(d)).alias("dropped")) for d in delays])
+    return counts.select("topic", F.inline(cells))
+
+
 # Live forms: the same stream definitions over a broker or a socket.
 
 
@@ -179,7 +213,7 @@ def kafka_direct_word_count_job(
     security_protocol: str | None = None,
 ) -> StreamingQuery:
     """Direct broker read of ``topics`` from the latest offsets, words per 2 seconds."""
-    stream = kafka_stream(spark, brokers=brokers, topics=topics, security_protocol=security_protocol)
+    stream = kafka_stream(spark, brokers=brokers, topics=topics, max_messages=BATCH_MESSAGES, security_protocol=security_protocol)
     return start_batch_word_count(stream, sink, checkpoint, interval_seconds=2)
 
 
@@ -188,7 +222,7 @@ def kafka_group_word_count_job(
     checkpoint: str, security_protocol: str | None = None,
 ) -> StreamingQuery:
     """Consumer-group subscription with at least ``readers`` input partitions, words per 2 seconds."""
-    stream = kafka_stream(spark, brokers=brokers, topics=topics, group_id=group_id, readers=readers,
+    stream = kafka_stream(spark, brokers=brokers, topics=topics, max_messages=BATCH_MESSAGES, group_id=group_id, readers=readers,
                           security_protocol=security_protocol)
     return start_batch_word_count(stream, sink, checkpoint, interval_seconds=2)
 
@@ -212,9 +246,9 @@ def kafka_sliding_word_count_job(
     over ``window_table``, or recompute them with :func:`sliding_from_panes` over
     ``pane_table``.
     """
-    stream = kafka_stream(spark, brokers=brokers, topics=topics, security_protocol=security_protocol,
+    stream = kafka_stream(spark, brokers=brokers, topics=topics, max_messages=BATCH_MESSAGES, security_protocol=security_protocol,
                           starting_offsets="earliest")
-    return start_pane_word_count(stream, ParquetBatchSink(pane_table), checkpoint,
+    return start_pane_word_count(stream, PaneBatchSink(pane_table), checkpoint,
                                  windows=ParquetBatchSink(window_table), pane_table=pane_table)
 
 
@@ -228,7 +262,7 @@ def routed_stream_job(
     With ``heartbeat`` a keyless message every second joins the stream, so
     intervals in which nothing arrived still report their three rows.
     """
-    stream = kafka_stream(spark, brokers=brokers, topics=topics, group_id=group_id,
+    stream = kafka_stream(spark, brokers=brokers, topics=topics, max_messages=BATCH_MESSAGES, group_id=group_id,
                           security_protocol=security_protocol)
     if heartbeat:
         stream = stream.unionByName(heartbeat_stream(spark))
@@ -248,7 +282,7 @@ def sliding_route_counts_job(
 
     Read the windows with ``sliding_from_panes(panes, ["tb"], 600, 10, count_col="total")``.
     """
-    stream = kafka_stream(spark, brokers=brokers, topics=topics, group_id=group_id,
+    stream = kafka_stream(spark, brokers=brokers, topics=topics, max_messages=BATCH_MESSAGES, group_id=group_id,
                           security_protocol=security_protocol, starting_offsets="earliest")
     return start_route_panes(stream, ParquetBatchSink(pane_table), checkpoint,
                              quarantine=ParquetBatchSink(quarantine_path))
@@ -350,3 +384,14 @@ SELECT topic,
        count(*)::BIGINT AS rows
 FROM s GROUP BY ALL
 """
+
+WATERMARK_DROP_COUNTS_SQL = """
+WITH p AS (
+  SELECT topic, ts, max(ts) OVER (PARTITION BY topic, part ORDER BY msg_offset
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM text_messages
+)
+SELECT topic, (1::BIGINT << k) AS delay_seconds,
+       count(*) FILTER (WHERE epoch_us(prior) - epoch_us(ts) > (1::BIGINT << k) * 1000000)::BIGINT AS dropped
+FROM p, range(0, 17) t(k) GROUP BY ALL
+"""

@@ -45,8 +45,12 @@ class JdbcTarget:
 
 
 def append_jdbc(df: DataFrame, target: JdbcTarget) -> None:
-    """Append all rows of ``df`` to ``target.table``."""
-    df.write.format("jdbc").options(**target.options()).mode("append").save()
+    """Append all rows of ``df`` to ``target.table``.
+
+    Rows are dealt to the connections by a shuffle of their own; the writer would
+    otherwise run the steps before it in as few tasks as there are connections.
+    """
+    df.repartition(target.max_connections).write.format("jdbc").options(**target.options()).mode("append").save()
 
 
 def read_jdbc(spark: SparkSession, target: JdbcTarget) -> DataFrame:

@@ -12,10 +12,11 @@ Every message stream is presented as ``topic, part, msg_offset, key, value, ts``
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 MESSAGE_SCHEMA = "topic string, part int, msg_offset bigint, key string, value string, ts timestamp"
 MESSAGE_COLUMNS = ("topic", "part", "msg_offset", "key", "value", "ts")
@@ -50,6 +51,7 @@ def kafka_options(
     security_protocol: str | None = None,
     starting_offsets: str = "latest",
     readers: int | None = None,
+    max_messages: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")``.
@@ -57,6 +59,7 @@ def kafka_options(
     ``group_id`` gives a consumer-group subscription; without it the reader
     assigns offsets itself (direct mode). ``readers`` asks for at least that many
     input partitions, the counterpart of receiver threads per topic.
+    ``max_messages`` bounds a micro-batch; later messages wait for the next one.
     """
     opts = {
         "kafka.bootstrap.servers": brokers,
@@ -68,6 +71,8 @@ def kafka_options(
         opts["kafka.group.id"] = group_id
     if readers:
         opts["minPartitions"] = str(readers)
+    if max_messages:
+        opts["maxOffsetsPerTrigger"] = str(max_messages)
     opts.update(security_options(security_protocol))
     opts.update(extra or {})
     return opts
@@ -134,6 +139,36 @@ def replay_stream(
     return reader.option("pathGlobFilter", name).parquet(parent or "/")
 
 
+def arrival_slices(messages: DataFrame, slices: int, column: str = "slice") -> DataFrame:
+    """Number the messages 0 to ``slices - 1`` in arrival order.
+
+    Offsets give the order within a topic partition; each partition is cut at the
+    same shares of its offsets, so a slice holds what arrived at about one time.
+    """
+    part = ["topic", "part"]
+    span = messages.groupBy(*part).agg(F.min("msg_offset").alias("_low"), F.max("msg_offset").alias("_high"))
+    place = (F.col("msg_offset") - F.col("_low")) * slices / (F.col("_high") - F.col("_low") + 1)
+    return messages.join(span, part).withColumn(column, F.floor(place).cast("int")).drop("_low", "_high")
+
+
+def replay_in_slices(
+    spark: SparkSession, messages: DataFrame, folder: str, start: Callable[[DataFrame, str], StreamingQuery],
+    slices: int = 3, max_files_per_trigger: int | None = None,
+) -> None:
+    """Stream ``messages`` in arrival order, stopping the query after each slice.
+
+    Each slice is appended to the source folder, and ``start(stream, checkpoint)``
+    starts the query again on the same checkpoint; it must end by itself when it
+    has read what there is. Everything is written by Spark under ``folder``.
+    """
+    arrival_slices(messages, slices).write.partitionBy("slice").parquet(f"{folder}/slices")
+    arrived = spark.read.schema(f"{MESSAGE_SCHEMA}, slice int").parquet(f"{folder}/slices")
+    for number in range(slices):
+        arrived.where(F.col("slice") == number).drop("slice").write.mode("append").parquet(f"{folder}/source")
+        stream = replay_stream(spark, f"{folder}/source", max_files_per_trigger=max_files_per_trigger)
+        start(stream, f"{folder}/checkpoint").awaitTermination()
+
+
 def heartbeat_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
     """Keyless, valueless messages stamped with the current time, ``rows_per_second`` of them.
 

@@ -43,24 +43,29 @@ def routed_counts_sql(routes: Sequence[str], stored_table: str) -> str:
     return "\nUNION\n".join(parts)
 
 
+def routed_messages(batch: DataFrame, interval_seconds: int, routes: Sequence[str]) -> DataFrame:
+    """The parsed messages of the routes, each with the start of its interval."""
+    timed = batch.withColumn("batch_start", interval_start("ts", interval_seconds))
+    return tag_records(route_by_key(timed, routes, extra=("ts", "batch_start")))
+
+
 def routed_batch_counts(
-    batch: DataFrame, interval_seconds: int, routes: Sequence[str], stored_table: str,
+    tagged: DataFrame, intervals: DataFrame, routes: Sequence[str], stored_table: str,
     quarantine: BatchSink | None = None, batch_id: int = 0,
 ) -> DataFrame:
-    """(batch_start, tb, total) for one bounded batch of keyed messages.
+    """(batch_start, tb, total) for one bounded batch, from its routed messages and its interval starts.
 
-    The batch must be persisted by the caller when it is read more than once.
+    ``tagged`` comes from :func:`routed_messages` and should be persisted by the
+    caller, since every route and the quarantine read it.
     """
-    spark = batch.sparkSession
-    timed = batch.withColumn("batch_start", interval_start("ts", interval_seconds))
-    tagged = tag_records(route_by_key(timed, routes, extra=("ts", "batch_start")))
+    spark = tagged.sparkSession
     if quarantine is not None:
         quarantine(tagged.filter(~F.col("accepted")).select("route", "topic", "part", "msg_offset", "ts", "value"),
                    batch_id)
     records = tagged.filter("accepted").select("route", "batch_start", "id", "word")
     for route in routes:
         records.filter(F.col("route") == route).createOrReplaceTempView(route)
-    timed.select("batch_start").distinct().createOrReplaceTempView(INTERVALS_VIEW)
+    intervals.createOrReplaceTempView(INTERVALS_VIEW)
     return spark.sql(routed_counts_sql(routes, stored_table))
 
 
@@ -71,7 +76,7 @@ def start_routed_sql(
     stored_table: str = "tmp",
     routes: Sequence[str] = DEFAULT_ROUTES,
     interval_seconds: int = 10,
-    partitions: int | None = 10,
+    partitions: int | None = None,
     quarantine: BatchSink | None = None,
     preview_rows: int | None = None,
     trigger: dict | None = None,
@@ -79,17 +84,21 @@ def start_routed_sql(
 ) -> StreamingQuery:
     """Run the routed SQL counts every ``interval_seconds``.
 
-    ``partitions`` rebalances each micro-batch before parsing. The batch is kept
-    in memory while its routes, intervals and quarantine read it, then released.
+    Only the routed messages of a micro-batch are kept while its routes and the
+    quarantine read them; the intervals come from a pass of their own. The source
+    bounds the size of a micro-batch. ``partitions`` deals each one anew before
+    parsing, for sources with few, large partitions; by default the source's own
+    partitions stay.
     """
     stream = messages.select("topic", "part", "msg_offset", "key", "value", "ts")
     if partitions:
         stream = stream.repartition(partitions)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        intervals = batch.select(interval_start("ts", interval_seconds).alias("batch_start")).distinct()
+        cached = routed_messages(batch, interval_seconds, routes).persist()
         try:
-            result = routed_batch_counts(cached, interval_seconds, routes, stored_table, quarantine, batch_id)
+            result = routed_batch_counts(cached, intervals, routes, stored_table, quarantine, batch_id)
             if preview_rows:
                 result.show(preview_rows, truncate=False)
             sink(result, batch_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.sinks.files import write_batch_table
@@ -24,6 +24,27 @@ class ParquetBatchSink:
         write_batch_table(df, self.path, batch_id)
 
 
+@dataclass
+class PaneBatchSink:
+    """Exactly-once table of panes, laid out by hour of event time and batch.
+
+    A replayed batch replaces only its own folders, and a reader of a few hours
+    prunes all others by ``pane_hour`` (whole hours since the epoch).
+    """
+
+    path: str
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        laid_out = df.withColumn("pane_hour", pane_hour(F.col("pane_start"))).withColumn("batch_id", F.lit(batch_id))
+        laid_out.write.partitionBy("pane_hour", "batch_id").mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").parquet(self.path)
+
+
+def pane_hour(ts: Column) -> Column:
+    """Whole hours from the epoch to ``ts``."""
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
+
+
 @dataclass
 class AppendBatchSink:
     """Append-only table of batches, like a database table without a key.

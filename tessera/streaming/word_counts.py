@@ -26,6 +26,9 @@ from tessera.sources.streams import parse_topics
 from tessera.streaming.sinks import BatchSink, console_preview, fan_out
 
 
+HOUR_MICROS = 3_600_000_000
+
+
 def words_of(messages: DataFrame) -> DataFrame:
     """(ts, word) for every token of every message value."""
     return tokenize(messages, "value", keep=("ts",), with_pos=False)
@@ -104,7 +107,9 @@ def start_pane_word_count(
 
     With ``windows`` (and ``pane_table``, the folder ``sink`` writes to), every
     micro-batch also emits the window counts it changed, computed from all panes
-    stored so far: (window_end, word, number) tagged with the batch. The latest
+    stored so far: (window_end, word, number) tagged with the batch. A pane table
+    laid out by hour (:class:`tessera.streaming.sinks.PaneBatchSink`) is read only
+    around the batch's own panes. The latest
     batch's row for a window holds its count (:func:`latest_windows`).
     """
     values = messages.select("ts", "value")
@@ -140,8 +145,11 @@ def _changed_windows(panes: DataFrame, pane_table: str, batch_id: int, window_se
     # Panes that share a window with this batch's panes lie within one window length of them.
     reach = window_seconds * 1_000_000
     low, high = F.timestamp_micros(F.lit(span.lo - reach)), F.timestamp_micros(F.lit(span.hi + reach))
+    stored = read_batch_table(spark, pane_table)
+    if "pane_hour" in stored.columns:
+        stored = stored.filter(F.col("pane_hour").between((span.lo - reach) // HOUR_MICROS, (span.hi + reach) // HOUR_MICROS))
     earlier = (
-        read_batch_table(spark, pane_table)
+        stored
         .filter(F.col("batch_id") < batch_id)
         .filter((F.col("pane_start") > low) & (F.col("pane_start") < high))
         .join(panes.select("word").distinct(), "word", "left_semi")

@@ -58,3 +58,11 @@ def test_fill_intervals(spark):
     assert got.count() == 12
     assert rows(got.filter("tb = 'tmp'").select("total").distinct()) == [(5,)]
     assert got.filter("tb = 'tb1'").agg(F.sum("total")).first()[0] == 3
+
+
+def test_fill_intervals_from_a_very_old_start(spark):
+    old, new = (dt.datetime.fromtimestamp(s, dt.timezone.utc) for s in (0, 30_000_000))
+    res = spark.createDataFrame([(old, "tb1", 1), (new, "tb1", 2)], "batch_start timestamp, tb string, total bigint")
+    got = fill_intervals(res, ["tb1"], 10)
+    assert got.agg(F.count("*"), F.sum("total")).first() == (3_000_001, 3)
+    assert fill_intervals(res.where("false"), ["tb1"], 10).count() == 0
