@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.llm.pieces import SLICE_BYTES, gather, load_tokenizer, piece_encoder, safe_cuts, tiles
+from tessera.llm.pieces import gather, load_tokenizer, piece_encoder, safe_cuts, tiles
 from tessera.llm.words import text_bytes, text_column, text_slices
 
 HASHED_BYTES = 16
 CHUNK_BYTES = 512
-STORE_BYTES = 32 << 20
+STORE_BYTES = 24 << 20
+MAX_PIECES = 200_000
 
 
 def chunk_cuts(data: np.ndarray, cuts: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
@@ -42,7 +43,7 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk and keeps recent chunks' ids, up to ``store_bytes``."""
 
     def __init__(self, path: str, store_bytes: int = STORE_BYTES):
-        self.pieces = piece_encoder(path)
+        self.pieces = piece_encoder(path, MAX_PIECES)
         self.store_bytes, self.held = store_bytes, 0
         self.ids: dict[bytes, bytes] = {}
 
@@ -119,7 +120,7 @@ def _encode_tasks(path: str):
         encoder = _chunk_encoder(path)
         for batch in batches:
             doc_ids, texts = batch.column(0), text_column(batch.column(1))
-            for first, part in text_slices(texts, SLICE_BYTES, 1 << 14):
+            for first, part in text_slices(texts):
                 ids, bounds = encoder.encode(part)
                 yield pa.record_batch([
                     doc_ids.slice(first, len(part)), pa.array(np.diff(bounds)),

@@ -114,9 +114,9 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
+def piece_encoder(path: str, max_pieces: int = 450_000) -> PieceEncoder:
     """The encoder of a tokenizer file, kept by the worker process."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, max_pieces)
 
 
 SLICE_BYTES = 8 << 20
