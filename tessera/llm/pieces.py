@@ -68,7 +68,7 @@ def gather(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np
 class PieceEncoder:
     """Token ids of pieces; keeps those of recent pieces, at most twice ``max_pieces``."""
 
-    def __init__(self, path: str, max_pieces: int = 450_000):
+    def __init__(self, path: str, max_pieces: int = 350_000):
         self.tokenizer = load_tokenizer(path)
         self.max_pieces = max_pieces
         self.recent: dict[bytes, bytes] = {}
@@ -114,12 +114,12 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str, max_pieces: int = 450_000) -> PieceEncoder:
+def piece_encoder(path: str, max_pieces: int = 350_000) -> PieceEncoder:
     """The encoder of a tokenizer file, kept by the worker process."""
     return PieceEncoder(path, max_pieces)
 
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def encode_texts(texts: pa.Array, encoder: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:
