@@ -70,7 +70,8 @@ def pages_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Visible lines of every web page without those that its host repeats."""
     pages = spark.read.parquet(table_path(folder, "pages")).select(
         "page_id", "url", site_lines.host_of(F.col("url")).alias("host"), site_lines.html_lines(F.col("html")).alias("text"))
-    return site_lines.drop_site_lines(pages, "host", "text")
+    # Stored once, since both the counts and the result read the extracted text.
+    return site_lines.drop_site_lines(stored(pages, run_folder(spark, "page-text")), "host", "text")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
