@@ -1,10 +1,12 @@
 """Toxicity scores from a small recurrent network over words and their characters.
 
 A word enters as a learned vector for its hash next to the mean of learned
-vectors for its character pairs. Gated recurrent units read a window of words in
-both directions, attention pools their states, and a logistic output scores the
-window. A text is scored by its most toxic window; the windows overlap and cover
-it whole. The network is trained here with numpy on labelled texts.
+vectors for the character runs in it. Gated recurrent units read a window of
+words in both directions, attention pools their states, and the output is the
+window's evidence. Windows overlap and cover a text whole. All are scored, and
+the evidence of the highest few adds up, so one insult is enough but mild words
+tell only where they pile up. The network is trained here with numpy on labelled
+texts.
 """
 
 from __future__ import annotations
@@ -20,7 +22,10 @@ from pyspark.sql import functions as F
 from tessera.llm.words import Words, text_column, text_slices, words_of
 
 WINDOW, STRIDE = 64, 48
-WORD_ROWS, PAIR_ROWS, WIDTH, STATE = 1 << 15, 1 << 11, 8, 8
+HIGHEST = 4
+WORD_ROWS, RUN_ROWS, WIDTH, STATE = 1 << 15, 1 << 15, 8, 8
+RUN_LENGTHS = (3, 7)
+HIDDEN_WORDS = 0.5
 TRAINING_TEXTS, EPOCHS = 6000, 6
 
 
@@ -34,6 +39,18 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.first[text] + offset, np.minimum(WINDOW, count[text]), text
 
 
+def _highest(scores: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The windows with the highest scores of each text, text by text."""
+    order = np.lexsort((-scores, text))
+    sizes = np.bincount(text)
+    return order[np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < HIGHEST]
+
+
+def _summed(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Sum of the values that belong to each of ``count`` rows."""
+    return np.stack([np.bincount(rows, x, count) for x in values.T], axis=1).astype(np.float32)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -82,30 +99,36 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         draw = lambda *shape: (rng.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
         self.weights = {
-            "words": np.zeros((WORD_ROWS, WIDTH), np.float32), "pairs": draw(PAIR_ROWS, WIDTH),
+            "words": np.zeros((WORD_ROWS, WIDTH), np.float32), "runs": np.zeros((RUN_ROWS, WIDTH), np.float32),
             "input": draw(2 * WIDTH, 6 * STATE), "bias": np.zeros(6 * STATE, np.float32),
             "gates_0": draw(STATE, 2 * STATE), "gates_1": draw(STATE, 2 * STATE),
             "candidate_0": draw(STATE, STATE), "candidate_1": draw(STATE, STATE),
-            "focus": draw(2 * STATE, STATE), "query": draw(STATE), "out": draw(2 * STATE), "base": np.full(1, -2, np.float32)}
+            "focus": draw(2 * STATE, STATE), "query": draw(STATE), "out": draw(2 * STATE),
+            "floor": np.full(1, -2, np.float32), "base": np.full(1, -2, np.float32)}
         self.moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in self.weights.items()}
         self.steps = 0
 
     def _word_inputs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct words: number for each word, table row, character pairs and their bounds, input vectors."""
+        """The distinct words: number for each word, table row, character runs and their bounds, input vectors."""
         _, first, number = np.unique(words.hash, return_index=True, return_inverse=True)
         rows = (words.hash[first] % np.uint64(WORD_ROWS)).astype(np.int64)
         start, size = words.start[first], (words.end - words.start)[first]
         bounds = np.concatenate(([0], np.cumsum(size)))
         at = np.repeat(start - bounds[:-1], size) + np.arange(bounds[-1])
-        before = np.where(at == np.repeat(start, size), 0, words.data[np.maximum(at - 1, 0)]).astype(np.int64)
-        pairs = (before * 257 + words.data[at]) * 40503 % 65536 % PAIR_ROWS
+        place, run, runs = at - np.repeat(start, size), np.zeros(len(at), np.uint32), []
+        for back in range(max(RUN_LENGTHS)):
+            # Characters up to this one; 0 stands before the word, so its beginning has runs of its own.
+            run = (run + np.where(place >= back, words.data[np.maximum(at - back, 0)], 0).astype(np.uint32)) * np.uint32(0x01000193)
+            if back + 1 in RUN_LENGTHS:
+                runs.append(((run ^ (run >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(8)) % np.uint32(RUN_ROWS))
+        runs = np.stack(runs, axis=1).astype(np.int64)
         if not len(first):
-            return number, rows, pairs, bounds, np.zeros((0, 2 * WIDTH), np.float32)
-        mean = np.add.reduceat(self.weights["pairs"][pairs], bounds[:-1], axis=0) / size[:, None].astype(np.float32)
-        return number, rows, pairs, bounds, np.hstack((self.weights["words"][rows], mean))
+            return number, rows, runs, bounds, np.zeros((0, 2 * WIDTH), np.float32)
+        mean = np.add.reduceat(self.weights["runs"][runs].sum(axis=1), bounds[:-1], axis=0) / size[:, None].astype(np.float32)
+        return number, rows, runs, bounds, np.hstack((self.weights["words"][rows], mean))
 
     def _run(self, projected: np.ndarray, index: np.ndarray, length: np.ndarray, kept: tuple | None = None):
-        """Scores before the logistic, and what training needs to go back."""
+        """Evidence of windows, and what training needs to go back."""
         w = self.weights
         mask = (np.arange(WINDOW)[:, None] < length)[:, :, None].astype(np.float32)
         inputs = projected[index]
@@ -119,50 +142,60 @@ class ToxicityModel:
         heed = np.exp(np.clip(hidden @ w["query"], -30, 30)) * mask[:, :, 0]
         heed /= np.maximum(heed.sum(axis=0), 1e-9)
         pooled = (heed[:, :, None] * states).sum(axis=0)
-        return pooled @ w["out"] + w["base"][0], (mask, states, hidden, heed, pooled)
+        return pooled @ w["out"] + w["floor"][0], (mask, states, hidden, heed, pooled)
 
     def _index(self, number: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Distinct word at each step of each window; any word beyond its end."""
         at = first + np.minimum(np.arange(WINDOW)[:, None], np.maximum(length - 1, 0))
         return number[np.minimum(at, len(number) - 1)] if len(number) else np.zeros(at.shape, np.int64)
 
-    def window_scores(self, words: Words, batch: int = 1024) -> tuple[np.ndarray, np.ndarray]:
-        """Score before the logistic and text of every window."""
-        first, length, text = _windows(words)
+    def window_scores(self, words: Words, first: np.ndarray, length: np.ndarray, batch: int = 1024) -> np.ndarray:
+        """Evidence of the given windows."""
         number, *_, vectors = self._word_inputs(words)
         projected = np.vstack((vectors, np.zeros((1, 2 * WIDTH), np.float32))) @ self.weights["input"] + self.weights["bias"]
         scores = [self._run(projected, self._index(number, first[i:i + batch], length[i:i + batch]), length[i:i + batch])[0]
                   for i in range(0, len(first), batch)]
-        return np.concatenate(scores), text
+        return np.concatenate(scores) if scores else np.zeros(0, np.float32)
+
+    def _total(self, scores: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Score before the logistic of each text from its highest windows."""
+        return self.weights["base"][0] + np.bincount(text, np.logaddexp(0, scores))
 
     def scores(self, words: Words) -> np.ndarray:
-        """Probability of each text to be toxic, by its highest window."""
-        scores, text = self.window_scores(words)
-        return _sigmoid(np.maximum.reduceat(scores, np.searchsorted(text, np.arange(len(words.first) - 1))).astype(np.float64))
-
-    def learn(self, words: Words, labels: np.ndarray, rate: float = 0.01) -> None:
-        """One step on a batch of texts: the highest window of each text takes its label."""
-        scores, text = self.window_scores(words)
-        order = np.lexsort((-scores, text))
-        top = order[np.searchsorted(text[order], np.arange(len(labels)))]
-        first, length, _ = (x[top] for x in _windows(words))
+        """Probability of each text to be toxic."""
+        first, length, text = _windows(words)
+        scores = self.window_scores(words, first, length)
+        top = _highest(scores, text)
+        return _sigmoid(self._total(scores[top], text[top]))
+
+    def learn(self, words: Words, labels: np.ndarray, rng: np.random.Generator, rate: float = 0.01) -> None:
+        """One step on a batch of texts, through the highest windows of each."""
+        first, length, text = _windows(words)
+        scores, choice = np.zeros(len(text), np.float32), np.bincount(text)[text] > HIGHEST
+        scores[choice] = self.window_scores(words, first[choice], length[choice])
+        top = _highest(scores, text)
+        first, length, text = first[top], length[top], text[top]
         ends = np.cumsum(length)
         own = np.repeat(first - (ends - length), length) + np.arange(ends[-1])
         first = ends - length
         words = replace(words, start=words.start[own], end=words.end[own], hash=words.hash[own])
-        number, rows, pairs, bounds, vectors = self._word_inputs(words)
+        number, rows, runs, bounds, vectors = self._word_inputs(words)
         if not len(vectors):
             return
+        # Words that are hidden at random make the characters carry what they can.
+        seen = (rng.random((len(vectors), 1)) >= HIDDEN_WORDS).astype(np.float32)
+        vectors[:, :WIDTH] *= seen
         w, kept = self.weights, ([], [])
         index = self._index(number, first, length)
         scores, (mask, states, hidden, heed, pooled) = self._run(vectors @ w["input"] + w["bias"], index, length, kept)
-        slope = ((_sigmoid(scores) - labels) / len(labels)).astype(np.float32)
+        error = (_sigmoid(self._total(scores, text)) - labels) / len(labels)
+        slope = (error[text] * _sigmoid(scores)).astype(np.float32)
         to_pooled = slope[:, None] * w["out"]
         to_heed = (states * to_pooled).sum(axis=2)
         to_heed = heed * (to_heed - (heed * to_heed).sum(axis=0))
         to_hidden = to_heed[:, :, None] * w["query"] * (1 - hidden * hidden)
         to_states = heed[:, :, None] * to_pooled + to_hidden @ w["focus"].T
-        slopes = {"out": pooled.T @ slope, "base": slope.sum(keepdims=True), "query": np.tensordot(to_heed, hidden, 2),
+        slopes = {"out": pooled.T @ slope, "floor": slope.sum(keepdims=True), "base": error.sum(keepdims=True), "query": np.tensordot(to_heed, hidden, 2),
                   "focus": np.tensordot(states, to_hidden, ((0, 1), (0, 1)))}
         sides = []
         for side in range(2):
@@ -171,14 +204,13 @@ class ToxicityModel:
             sides.append(back[0])
             slopes[f"gates_{side}"], slopes[f"candidate_{side}"] = back[1:]
         to_inputs = np.concatenate(sides, axis=2)
-        to_projected = np.zeros((len(vectors), 6 * STATE), np.float32)
-        np.add.at(to_projected, index.ravel(), to_inputs.reshape(-1, 6 * STATE))
+        to_projected = _summed(index.ravel(), to_inputs.reshape(-1, 6 * STATE), len(vectors))
         slopes["input"], slopes["bias"] = vectors.T @ to_projected, to_projected.sum(axis=0)
         to_vectors = to_projected @ w["input"].T
-        slopes["words"], slopes["pairs"] = np.zeros_like(w["words"]), np.zeros_like(w["pairs"])
-        np.add.at(slopes["words"], rows, to_vectors[:, :WIDTH])
+        slopes["words"] = _summed(rows, to_vectors[:, :WIDTH] * seen, WORD_ROWS)
         size = np.diff(bounds)
-        np.add.at(slopes["pairs"], pairs, np.repeat(to_vectors[:, WIDTH:] / size[:, None], size, axis=0))
+        to_runs = np.repeat(to_vectors[:, WIDTH:] / size[:, None], size, axis=0)
+        slopes["runs"] = sum(_summed(run, to_runs, RUN_ROWS) for run in runs.T)
         self._step(slopes, rate)
 
     def _step(self, slopes: dict[str, np.ndarray], rate: float) -> None:
@@ -200,7 +232,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, batch: int
         order = rng.permutation(len(labels))
         shuffled = texts.take(pa.array(order))
         for first, part in text_slices(shuffled, 1 << 19, batch):
-            model.learn(words_of(part, lower=True), labels[order[first:first + len(part)]])
+            model.learn(words_of(part, lower=True), labels[order[first:first + len(part)]], rng)
     return model
 
 
