@@ -36,8 +36,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(spark, docs).where("not kept"))
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Bands of ten rows let less than one pair in a thousand at exactly 80 % pass unseen.
+    """
+    return _without(docs, near_duplicates.near_duplicates(spark, docs, percent=80, rows=10).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
