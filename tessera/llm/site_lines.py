@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.components import stored
+from tessera.llm.near_duplicates import near_duplicates
+from tessera.session import run_folder
+
 RATIO, LEAST_PAGES = 0.08, 5
+#: Near copies, and the rows of a band that find nearly all pairs at this similarity.
+COPY_PERCENT, COPY_ROWS = 80, 10
 
 
 def html_lines(html: Column) -> Column:
@@ -30,26 +36,53 @@ def _key(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.reverse(line), F.length(line)).alias("b"))
 
 
+def _frequent(counts: DataFrame, totals: DataFrame, ratio: float, least_pages: int) -> DataFrame:
+    """The keys that stand on more than ``ratio`` of a site's pages, as one list for each site."""
+    many = counts.where(F.col("_n") >= least_pages).join(totals, "_site").where(F.col("_n") > ratio * F.col("_pages"))
+    return many.groupBy("_site").agg(F.collect_list("_key").alias("_drop"))
+
+
+def _copies_counted_once(own: DataFrame, frequent: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pages that hold each frequent line, and pages of each site, with a group of near copies as one page.
+
+    Only pages with a frequent line are compared; no other page counts for one.
+    """
+    spark = own.sparkSession
+    run = run_folder(spark, "site-lines")
+    shared = own.join(frequent, "_site").withColumn("_keys", F.array_intersect("_keys", "_drop")).where(F.size("_keys") > 0)
+    # Stored, since the numbers only name the same rows as long as nothing is computed again.
+    shared = stored(shared.select(F.monotonically_increasing_id().alias("doc_id"), "_site", "_text", "_keys"), f"{run}/shared")
+    groups = near_duplicates(spark, shared.select("doc_id", F.col("_text").alias("text")), percent=COPY_PERCENT, rows=COPY_ROWS)
+    grouped = stored(shared.drop("_text").join(groups.select("doc_id", "component_id"), "doc_id"), f"{run}/grouped")
+    keys = grouped.select("_site", "component_id", F.explode("_keys").alias("_key")).distinct()
+    spare = grouped.groupBy("_site", "component_id").agg((F.count("*") - 1).alias("_spare"))
+    spare = spare.groupBy("_site").agg(F.sum("_spare").alias("_spare"))
+    pages = totals.join(spare, "_site").select("_site", (F.col("_pages") - F.col("_spare")).alias("_pages"))
+    return keys.groupBy("_site", "_key").agg(F.count("*").alias("_n")), pages
+
+
 def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = RATIO,
                     least_pages: int = LEAST_PAGES) -> DataFrame:
     """Drop from column ``text`` the lines that more than ``ratio`` of a site's pages contain.
 
     ``site`` names the column that pages are grouped by. A line must stand on at
-    least ``least_pages`` pages, so small sites keep theirs. A page that holds
-    nothing but such lines is a copy rather than a frame around content and is
-    left as it is, as are pages without a site and null texts. Rows, their
-    number and the other columns do not change.
-
-    Lines are counted per site and key with partial sums before the shuffle. The
-    lines to drop are at most (lines a page / ratio) for each site; pages meet
-    them in a join that adaptive execution can split for a site of any size.
+    least ``least_pages`` pages, so small sites keep theirs. Near copies (80 % of
+    their five-word shingles) count as one page: what only they share is their
+    content, which stays whole for a later removal of copies. A page that holds
+    nothing but frequent lines is left as it is too, as are pages without a site
+    and null texts. Rows, their number and the other columns do not change.
+
+    Lines are counted per site and key with partial sums before the shuffle, and
+    the frequent ones again without copies. The lines to drop are at most (lines
+    a page / ratio) for each site; pages meet them in a join that adaptive
+    execution can split for a site of any size.
     """
-    own = pages.select(F.col(site).alias("_site"), F.array_distinct(_line_keys(F.col(text))).alias("_keys"))
+    own = pages.select(F.col(site).alias("_site"), F.col(text).alias("_text"), F.array_distinct(_line_keys(F.col(text))).alias("_keys"))
     own = own.where("_site is not null")
     totals = own.groupBy("_site").agg(F.count("*").alias("_pages"))
     counts = own.select("_site", F.explode("_keys").alias("_key")).groupBy("_site", "_key").agg(F.count("*").alias("_n"))
-    frequent = counts.where(F.col("_n") >= least_pages).join(totals, "_site").where(F.col("_n") > ratio * F.col("_pages"))
-    frequent = frequent.groupBy(F.col("_site")).agg(F.collect_list("_key").alias("_drop"))
+    frequent = _frequent(counts, totals, ratio, least_pages)
+    frequent = _frequent(*_copies_counted_once(own, frequent, totals), ratio, least_pages)
     joined = pages.join(frequent, pages[site] == frequent["_site"], "left")
     kept = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains("_drop", _key(F.trim(x))) | (F.trim(x) == ""))
     left = F.array_join(kept, "\n")

@@ -79,6 +79,24 @@ def test_site_lines(spark, odd_docs, no_docs):
     assert drop_site_lines(no_docs, "lang", "text").columns == no_docs.columns
 
 
+def test_near_copies_keep_their_lines_until_they_are_removed(spark):
+    rng = random.Random(4)
+    line = lambda: " ".join("w%d" % rng.randrange(5000) for _ in range(20))
+    base, rows = [line() for _ in range(6)], []
+    for k in range(300):
+        lines = list(base) if k % 3 == 0 else [line() for _ in range(6)]
+        if k % 3 == 0:
+            words = lines[k // 3 % 6].split()
+            words[rng.randrange(20)] = f"changed{k}"
+            lines[k // 3 % 6] = " ".join(words)
+        rows.append((k, "site", "\n".join([*lines, "all rights reserved"] if k % 5 == 0 else lines)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    cleaned = drop_site_lines(docs, "source", "text")
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {k: x.removesuffix("\nall rights reserved") for k, _, x in rows}
+    kept = {r.doc_id for r in near_duplicates(spark, cleaned, percent=80, rows=10).where("kept").collect()}
+    assert kept == {0} | {k for k in range(300) if k % 3}
+
+
 def test_page_text_and_host(spark):
     row = spark.sql("SELECT 'HTTPS://me@Www.Site.example:80/x' AS url, '<p>a <b>b</b><br>c<script>d()</script><!-- e --></p>' AS html")
     host, text = row.select(host_of(row.url), html_lines(row.html)).first()
