@@ -9,7 +9,7 @@ from tessera.llm.components import stored
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.session import run_folder
 
-RATIO, LEAST_PAGES = 0.08, 5
+RATIO, LEAST_PAGES = 0.08, 2
 #: Near copies, and the rows of a band that find nearly all pairs at this similarity.
 COPY_PERCENT, COPY_ROWS = 80, 10
 
@@ -66,7 +66,8 @@ def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = RATIO
     """Drop from column ``text`` the lines that more than ``ratio`` of a site's pages contain.
 
     ``site`` names the column that pages are grouped by. A line must stand on at
-    least ``least_pages`` pages, so small sites keep theirs. Near copies (80 % of
+    least ``least_pages`` pages, since a single one repeats nothing; from there on
+    the ratio decides, on small sites too. Near copies (80 % of
     their five-word shingles) count as one page: what only they share is their
     content, which stays whole for a later removal of copies. A page that holds
     nothing but frequent lines is left as it is too, as are pages without a site

@@ -97,6 +97,14 @@ def test_near_copies_keep_their_lines_until_they_are_removed(spark):
     assert kept == {0} | {k for k in range(300) if k % 3}
 
 
+def test_small_sites_lose_their_site_lines(spark):
+    texts = ["Opening hours of the museum", "How to reach us by train", "Works of the last century", "Tickets and guided tours"]
+    pages = [(k, "small.example", f"{x}\nImprint and contact") for k, x in enumerate(texts)] + [(4, "other.example", "Imprint and contact\nOne page")]
+    df = spark.createDataFrame(pages, "page bigint, host string, text string")
+    got = {r.page: r.text for r in drop_site_lines(df, "host", "text").collect()}
+    assert got == dict(enumerate([*texts, "Imprint and contact\nOne page"]))
+
+
 def test_page_text_and_host(spark):
     row = spark.sql("SELECT 'HTTPS://me@Www.Site.example:80/x' AS url, '<p>a <b>b</b><br>c<script>d()</script><!-- e --></p>' AS html")
     host, text = row.select(host_of(row.url), html_lines(row.html)).first()
