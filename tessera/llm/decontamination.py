@@ -3,9 +3,13 @@
 Texts are reduced to their letters and digits in lower case. A passage of L
 characters with at most k edits keeps L - q + 1 - kq of its q-grams, and all of
 them lie on neighbouring diagonals (position in the document less position in
-the passage). Shared q-grams are therefore counted in overlapping bands of
-diagonals; bands that reach this number are aligned, and the passage counts if
-the alignment stays within the edits.
+the item). Shared q-grams are therefore gathered in overlapping bands of
+diagonals; passages that hold this number of them are aligned, and one counts if
+its alignment stays within the edits.
+
+A passage may start at any letter of an item. Moving it by a letter changes its
+edits by one at most, so every ninth start is aligned first, and the starts
+between them only where that comes close without a match.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 from tessera.llm.words import text_bytes, text_column, text_slices
 
 GRAM, PASSAGE_CHARS, EDITS = 10, 120, 0.08
+#: Aligned first is every start of ``2 * NEAR + 1``, so none is further than ``NEAR`` letters from one of them.
+NEAR, ALIGNED_ROWS = 4, 4096
 PART_BYTES = 4 << 20
 _FILTER_BITS = 24
 
@@ -47,29 +53,24 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """Passages of a benchmark, with their q-grams in hash order."""
+    """Items of a benchmark, with their q-grams in hash order; each stretch of 120 letters is a passage."""
 
     def __init__(self, items: np.ndarray, texts: pa.Array, edits: float = EDITS):
-        self.data, bounds = letters(texts)
-        start, end, item = [], [], []
-        for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            firsts = range(a, max(a + 1, b - PASSAGE_CHARS // 2), PASSAGE_CHARS // 2) if b > a else ()
-            for first in firsts:
-                end.append(min(b, first + PASSAGE_CHARS))
-                start.append(max(a, end[-1] - PASSAGE_CHARS))
-                item.append(items[k])
-        self.start, self.end = np.array(start, np.int64), np.array(end, np.int64)
-        self.item = np.array(item, np.int64)
-        size = self.end - self.start
-        self.edits = (size * edits).astype(np.int64)
-        self.least = np.maximum(1, size - GRAM + 1 - self.edits * GRAM)
+        self.data, self.bounds = letters(texts)
+        self.item = np.asarray(items, np.int64)
+        self.size = np.minimum(np.diff(self.bounds), PASSAGE_CHARS)
+        self.edits = (self.size * edits).astype(np.int64)
+        self.least = np.maximum(1, self.size - GRAM + 1 - self.edits * GRAM)
         self.band = 2 * int(self.edits.max(initial=0)) + 2
-        counts = np.maximum(0, size - GRAM + 1)
-        owner = np.repeat(np.arange(len(size)), counts)
-        offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        hashes = gram_hashes(self.data)[self.start[owner] + offset] if len(owner) else np.zeros(0, np.uint32)
+        hashes = gram_hashes(self.data)
+        place = np.arange(len(hashes))
+        inside = place + GRAM <= self.bounds[self._owner(place) + 1]
+        hashes, place = hashes[inside], place[inside]
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owner, self.offset = hashes[order], owner[order], offset[order]
+        self.hashes, self.place = hashes[order], place[order]
+
+    def _owner(self, place: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, place, "right") - 1
 
     def seen(self) -> np.ndarray:
         """A fixed-size table of the hashes that occur."""
@@ -89,34 +90,67 @@ class Passages:
         text = np.searchsorted(bounds, at, "right") - 1
         inside = at + GRAM <= bounds[text + 1]
         rows, at, text = rows[inside], at[inside], text[inside]
-        band = (at - self.offset[rows]) // self.band
-        keys = np.stack([np.tile(text, 2), np.tile(self.owner[rows], 2), np.concatenate((band, band - 1))])
-        order = np.lexsort(keys)
-        keys = keys[:, order]
-        new = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)))) if len(order) else order
-        shared = np.diff(np.append(new, len(order)))
-        text, passage, band = keys[:, new]
-        chosen = shared >= self.least[passage]
-        text, passage, band = text[chosen], passage[chosen], band[chosen]
-        distance = self._align(data, bounds, text, passage, band * self.band)
-        close = distance <= self.edits[passage]
-        return text[close], self.item[passage[close]], distance[close]
-
-    def _align(self, data, bounds, text, passage, diagonal) -> np.ndarray:
+        place = self.place[rows]
+        band = (at - place) // self.band
+        text, own, band, start = self._starts(
+            np.tile(text, 2), np.tile(self._owner(place), 2), np.concatenate((band, band - 1)), np.tile(place, 2))
+        distance = self._align(data, bounds, text, own, band * self.band, start)
+        close = distance <= self.edits[own]
+        pair = text * len(self.item) + own
+        missed = np.flatnonzero((distance <= self.edits[own] + NEAR) & ~np.isin(pair, pair[close]))
+        moves = np.tile([x for x in range(-NEAR, NEAR + 1) if x], len(missed))
+        missed = np.repeat(missed, 2 * NEAR)
+        moved = np.clip(start[missed] + moves, self.bounds[own[missed]], self.bounds[own[missed] + 1] - self.size[own[missed]])
+        more = self._align(data, bounds, text[missed], own[missed], band[missed] * self.band, moved)
+        matched = more <= self.edits[own[missed]]
+        rows = np.concatenate((np.flatnonzero(close), missed[matched]))
+        return text[rows], self.item[own[rows]], np.concatenate((distance[close], more[matched]))
+
+    def _starts(self, text, own, band, place) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every ninth start, or the nearest to it, of the passages that hold enough q-grams of one band."""
+        order = np.lexsort((place, band, own, text))
+        text, own, band, place = text[order], own[order], band[order], place[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (own[1:] != own[:-1]) | (band[1:] != band[:-1])
+        group = np.cumsum(new) - 1
+        first = np.arange(len(order))
+        last = first + self.least[own] - 1
+        first, last = first[last < len(order)], last[last < len(order)]
+        size = self.size[own[first]]
+        enough = (group[last] == group[first]) & (place[last] + GRAM - place[first] <= size)
+        first, last, size = first[enough], last[enough], size[enough]
+        begin, end = self.bounds[own[first]], self.bounds[own[first] + 1] - size
+        step = 2 * NEAR + 1
+        low = (np.maximum(place[last] + GRAM - size, begin) - begin + NEAR) // step
+        high = (np.minimum(place[first], end) - begin + NEAR) // step
+        counts = high - low + 1
+        row = np.repeat(np.arange(len(first)), counts)
+        number = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        start = np.minimum(begin[row] + number * step, end[row])
+        _, once = np.unique(group[first[row]] * (len(self.data) + 1) + start, return_index=True)
+        row, start = first[row[once]], start[once]
+        return text[row], own[row], band[row], start
+
+    def _align(self, data, bounds, text, own, diagonal, start) -> np.ndarray:
         """Fewest edits between each passage and the text, on the diagonals of two bands and the edits around them."""
+        out = np.zeros(len(text), dtype=np.int64)
+        for k in range(0, len(text), ALIGNED_ROWS):
+            part = slice(k, k + ALIGNED_ROWS)
+            out[part] = self._align_rows(data, bounds, text[part], self.size[own[part]], diagonal[part], start[part])
+        return out
+
+    def _align_rows(self, data, bounds, text, size, diagonal, start) -> np.ndarray:
         margin = self.band // 2
-        columns = np.arange(2 * self.band + 2 * margin)
-        place = diagonal[:, None] - margin + columns
-        low, high = bounds[text][:, None], bounds[text + 1][:, None]
-        size = (self.end - self.start)[passage]
-        cost = np.zeros(place.shape, dtype=np.int64)
+        width = 2 * self.band + 2 * margin
+        columns = np.arange(width, dtype=np.int16)
+        place = (diagonal + start)[:, None] - margin + np.arange(width + int(size.max()))
+        inside = (place >= bounds[text][:, None]) & (place < bounds[text + 1][:, None])
+        chars = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0)
+        cost = np.zeros((len(text), width), dtype=np.int16)
         out = np.zeros(len(text), dtype=np.int64)
-        for i in range(int(size.max(initial=0))):
-            at = place + i
-            inside = (at >= low) & (at < high)
-            char = np.where(inside, data[np.clip(at, 0, len(data) - 1)], 0)
-            own = self.data[np.minimum(self.start[passage] + i, len(self.data) - 1)][:, None]
-            step = cost + (char != own)
+        for i in range(int(size.max())):
+            letter = self.data[np.minimum(start + i, len(self.data) - 1)][:, None]
+            step = cost + (chars[:, i:i + width] != letter)
             step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
             cost = np.minimum.accumulate(step - columns, axis=1) + columns
             ended = size == i + 1
@@ -128,11 +162,11 @@ def benchmark_matches(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     """Documents that hold a passage of a benchmark item.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` an integer ``item_id`` and
-    ``text``; other columns are ignored. Items are cut into overlapping passages
-    of 120 letters and digits, shorter ones are a passage as they are, and one
-    matches with edits of at most ``edits`` of its length. Returns ``doc_id,
-    item_id, edits`` for each pair that matches, with the fewest edits of its
-    passages. Null and empty texts match nothing, and neither do items of fewer
+    ``text``; other columns are ignored. Any 120 letters and digits in a row of
+    an item are a passage, shorter items are one as they are, and one matches
+    with edits of at most ``edits`` of its length. Returns ``doc_id, item_id,
+    edits`` for each pair that matches, with the fewest edits of the passages
+    that were aligned. Null and empty texts match nothing, and neither do items of fewer
     than ten letters.
 
     The benchmark travels in parts of at most a few megabytes, each of which

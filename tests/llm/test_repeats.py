@@ -125,3 +125,18 @@ def test_benchmark_leaks(spark, odd_docs, no_docs):
     assert got == {(500, 0), (501, 1), (502, 1), (503, 2)}
     assert benchmark_matches(spark, no_docs, benchmark).count() == 0
     assert benchmark_matches(spark, df, benchmark.where("false")).count() == 0
+
+
+def test_partial_quotes_are_found_wherever_they_begin(spark):
+    rng = random.Random(12)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    item, rows = letters(320), []
+    for start in range(201):
+        quote = item[start:start + 120]
+        edited = "".join("0" if k % 15 == 7 else x for k, x in enumerate(quote))
+        far = "".join("0" if k % 8 == 4 else x for k, x in enumerate(quote))
+        rows += [(3 * start + k, f"{letters(90)} {x} {letters(70)}") for k, x in enumerate((quote, edited, far))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(6, letters(200)), (7, item)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(spark, docs, benchmark).collect()}
+    assert found == {(k, 7) for k, _ in rows if k % 3 < 2}
