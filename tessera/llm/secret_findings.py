@@ -1,8 +1,9 @@
 """Credentials in texts: wide candidates, filtered by a random forest.
 
 Every long run of key characters with a digit or mixed case is a candidate,
-which also takes in card numbers, addresses, hashes, paths and long words. The
-forest learns from labelled findings which of them are secrets.
+which also takes in card numbers, addresses, hashes, paths and long words. A run
+like ``NAME=value`` is split, and the value is the candidate. The forest learns
+from labelled findings which of them are secrets.
 """
 
 from __future__ import annotations
@@ -19,13 +20,28 @@ from pyspark.sql import functions as F
 from tessera.llm.words import text_column
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_\-.=@:]{12,}")
-CONTEXT_BYTES = 32
+#: Names and their signs before a value; not the end of a Base64 value or the scheme of a URL.
+ASSIGNED = re.compile(rb"(?:[A-Za-z_][A-Za-z0-9_.\-]*[=:](?=[^=:/]))+")
+CONTEXT_BYTES, LEAST_ASSIGNED = 32, 8
 TRAINING_FINDINGS, TREES, DEPTH = 4000, 24, 8
 
 #: Words that name a credential.
 SECRET_NAMES = ("token", "secret", "password", "passwd", "pwd", "apikey", "api_key", "api-key", "access_key", "auth",
                 "credential", "private_key", "bearer")
 _NAMED = re.compile("|".join(SECRET_NAMES).encode(), re.I)
+
+# Patterns that both Python and Spark read.
+#: What stands before a secret: a credential's name with a sign, or the scheme of an authorization header.
+SECRET_PLACE = f"(?i)(?:(?:{'|'.join(SECRET_NAMES)})[a-z_\\-]*[\"']?\\s*[=:]\\s*[\"'`]?|\\bbearer\\s+)$"
+#: Values that are secrets anywhere: signed tokens, keys with a provider's prefix, URLs with a password.
+SECRET_SHAPE = (r"^eyJ[A-Za-z0-9_\-]{5,}\.[A-Za-z0-9_\-]{5,}\.[A-Za-z0-9_\-]*|^(?:AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{30,}"
+                r"|^github_pat_\w{30,}|^glpat-[\w\-]{20}|^xox[abprs]-[\w\-]{10,}|^[sr]k_live_\w{16,}|^AIza[\w\-]{35}"
+                r"|^[A-Za-z][A-Za-z0-9+.\-]*://[^/:@]*:[^/@]+@")
+#: Values that are something else as a whole: numbers, mail addresses, host names, other URLs, lower-case paths.
+CLEAN_VALUE = (r"^(?:[0-9.\-]+|[\w.+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}\.?|[a-z0-9\-]+(?:\.[a-z0-9\-]+)*\.[a-z]{2,}"
+               r"|[A-Za-z][A-Za-z0-9+.\-]*://.*|[~.]{0,2}(?:/[a-z0-9._\-]+)+/?)$")
+_PLACE, _SHAPE, _CLEAN = (re.compile(x.encode()) for x in (SECRET_PLACE, SECRET_SHAPE, CLEAN_VALUE))
+
 _CLASS = np.full(256, 4, dtype=np.int8)
 for _k, _part in enumerate((b"0123456789", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"+/_-.=@:")):
     _CLASS[list(_part)] = _k
@@ -34,9 +50,12 @@ for _k, _part in enumerate((b"0123456789", b"abcdefghijklmnopqrstuvwxyz", b"ABCD
 def candidates(text: bytes) -> Iterator[tuple[int, bytes, bytes, bytes]]:
     """Position, text before, candidate and text after."""
     for found in CANDIDATE.finditer(text):
-        value = found[0]
+        start, end = found.span()
+        name = ASSIGNED.match(found[0])
+        if name and end - start - name.end() >= LEAST_ASSIGNED:
+            start += name.end()
+        value = text[start:end]
         if re.search(rb"\d", value) or (re.search(rb"[a-z]", value) and re.search(rb"[A-Z]", value[1:])):
-            start, end = found.span()
             yield start, text[max(0, start - CONTEXT_BYTES):start], value, text[end:end + CONTEXT_BYTES]
 
 
@@ -59,7 +78,7 @@ class Language:
         return cls(np.log(counts / counts.sum(axis=1, keepdims=True)), frozenset(x for x, n in parts.items() if n >= least))
 
     def features(self, before: bytes, value: bytes, after: bytes) -> list[float]:
-        """Length, character classes and transitions, dictionary coverage, path marks and neighbouring words."""
+        """Length, character classes and transitions, dictionary coverage, path marks, neighbouring words, place and shape."""
         data = np.frombuffer(value, np.uint8)
         folded = np.frombuffer(value.lower(), np.uint8)
         kinds = _CLASS[data]
@@ -73,7 +92,8 @@ class Language:
             self.transitions[folded[:-1], folded[1:]].mean(), covered,
             value.count(b"/") + value.count(b"\\") + before.endswith((b"/", b"\\")), value.count(b".") + value.count(b"@"),
             bool(_NAMED.search(before)), before.rstrip(b"\"'` ").endswith((b"=", b":")),
-            before.endswith((b'"', b"'", b"`")) and after[:1] == before[-1:], bool(_NAMED.search(value))]
+            before.endswith((b'"', b"'", b"`")) and after[:1] == before[-1:], bool(_NAMED.search(value)),
+            bool(_SHAPE.search(value)) or bool(_PLACE.search(before) and not _CLEAN.search(value))]
 
 
 def _grow(rows: np.ndarray, labels: np.ndarray, depth: int, rng: np.random.Generator) -> tuple:
@@ -142,14 +162,14 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
 
 
 def assigned_to_secret_name(before: str = "before", value: str = "value"):
-    """Label of a finding by its place: 1 for a quoted value assigned to a credential's name.
+    """Label of a finding by its place and shape: 1 for a value assigned to a credential's name, quoted or not.
 
-    Stands in for reviewed findings where there are none. Values of digits only
-    and values that contain a blank-free path, address or URL count as 0.
+    Stands in for reviewed findings where there are none. Bearer values and the
+    known shapes of keys, signed tokens and URLs with a password count as 1
+    too; numbers, addresses, paths and other URLs as 0 in any place.
     """
-    place = F.col(before).cast("string").rlike(f"(?i)({'|'.join(SECRET_NAMES)})[a-z_\\-]*[\"']?\\s*[=:]\\s*[\"'`]$")
-    plain = F.col(value).cast("string").rlike(r"^[0-9.\-]+$|[/@:]|\.[a-z]{2,}")
-    return (place & ~plain).cast("int")
+    text = F.col(value).cast("string")
+    return (text.rlike(SECRET_SHAPE) | (F.col(before).cast("string").rlike(SECRET_PLACE) & ~text.rlike(CLEAN_VALUE))).cast("int")
 
 
 def train_from_findings(docs: DataFrame, findings: DataFrame, size: int = TRAINING_FINDINGS) -> SecretForest:

@@ -45,6 +45,27 @@ def test_secrets(spark, odd_docs, no_docs):
     assert secret_findings.secret_findings(spark, no_docs, forest).count() == 0
 
 
+def test_secrets_of_every_form(spark):
+    rng = random.Random(10)
+    signs = "0123456789abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"
+    key = lambda n=36: "".join(rng.choices(signs, k=n))
+    # Made-up credentials of each form, and harmless values in the same places.
+    secret = [lambda: ("password = '{}'", key()), lambda: ("export API_KEY={}", key()), lambda: ("Authorization: Bearer {}", key()),
+              lambda: ("sent {} along", f"eyJ{key(17)}.eyJ{key(30)}.{key(40)}"), lambda: ('secret_key: "{}"', f"{key(12)}/{key(9)}+{key(16)}/w=="),
+              lambda: ("see {}", f"postgres://app:{key(14)}@db.example.com/main")]
+    clean = [lambda: ("token_url={}", f"https://login.example.com/{key(5)}"), lambda: ("password_file = '{}'", f"/etc/keys/v{rng.randrange(99)}/main.txt"),
+             lambda: ("auth: {}", f"mail{rng.randrange(999)}@post.example.com"), lambda: ("build={}", key())]
+    forms = [*secret, *clean]
+    rows = [(k, *forms[k % 10]()) for k in range(600)]
+    docs = spark.createDataFrame([(k, f"{_prose(rng, 9)} {place.format(x)} {_prose(rng, 5)}") for k, place, x in rows], "doc_id bigint, text string")
+    labelled = secret_findings.secret_candidates(docs).withColumn("label", secret_findings.assigned_to_secret_name())
+    want = {(k, x) for k, _, x in rows if k % 10 < len(secret)}
+    assert {(r.doc_id, bytes(r.value).decode()) for r in labelled.where("label = 1").collect()} == want
+    forest = secret_findings.train_from_findings(docs, labelled.where("doc_id < 500"))
+    found = secret_findings.secret_findings(spark, docs.where("doc_id >= 500"), forest).collect()
+    assert {(r.doc_id, r.secret) for r in found} == {x for x in want if x[0] >= 500}
+
+
 def test_top_matches(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.normal(size=6).round(1).tolist()) for k in range(900)] + [(900, [0.5] * 3), (901, [0.25] * 3)]
