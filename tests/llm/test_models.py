@@ -81,6 +81,20 @@ def test_top_matches(spark):
     assert sorted(got) == want
 
 
+def test_pipeline_filters_documents_without_an_id(spark, data_root):
+    rng, folder = random.Random(6), f"{data_root}/sf0.001"
+    text = lambda: " ".join(f"w{rng.randrange(9999)}" for _ in range(60))
+    leak = max((r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()), key=len)
+    named, lone, other = text(), text(), text()
+    rows = [(1, named), (None, named + " more"), (None, lone), (None, lone), (None, other), (None, ""), (None, ""), (None, None), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(r) for r in corpus_pipeline.keep_one_copy(spark, docs, folder).collect()]
+    assert sorted(left, key=str) == sorted([(1, named), (None, lone), (None, other), *rows[5:]], key=str)
+    docs = spark.createDataFrame([(None, f"{other} {leak}"), (None, other), (None, None), (3, leak), (4, lone)], "doc_id bigint, text string")
+    left = {tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()}
+    assert left == {(None, other), (None, None), (4, lone)}
+
+
 def test_pipeline_stages(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
