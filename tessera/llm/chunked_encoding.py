@@ -1,10 +1,10 @@
 """Byte-level BPE encoding that reuses chunks shared by documents, and its decoding.
 
 A rolling hash over the text bytes sets the chunk ends, so equal passages give
-equal chunks wherever they stand. Such an end may lie inside a word. The join is
-therefore repaired: the text around it is encoded anew, outwards to the next
-places that no token crosses, where the ids agree with those of the whole text.
-Chunks and joins are encoded once while a worker process keeps them.
+equal chunks wherever they stand. Such an end may lie inside a word. The text is
+therefore cut at the next places before and after it that no token crosses, so
+the ids agree with those of the whole text. Chunks and the short pieces between
+them are encoded once while a worker process keeps them.
 """
 
 from __future__ import annotations
