@@ -57,3 +57,34 @@ def lateness_histogram(messages: DataFrame, block_size: int = DEFAULT_BLOCK) ->
     return late.groupBy("topic", power_of_two_seconds(F.col("late_us")).alias("late_seconds")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def offset_runs(messages: DataFrame, block_size: int = DEFAULT_BLOCK, keep: tuple[str, ...] = ("topic", "part")) -> DataFrame:
+    """Unbroken runs of offsets inside blocks: ``keep`` columns, block, from_offset, to_offset, deliveries.
+
+    Every offset between ``from_offset`` and ``to_offset`` occurs, and ``deliveries``
+    counts the rows with them, copies included. A run that goes on in the next block
+    is one row in each (:func:`joined_runs` puts them together), so no task holds
+    more than one block of a topic partition.
+    """
+    key = [*keep, "block"]
+    block = F.floor(F.col("msg_offset") / F.lit(block_size)).cast("bigint").alias("block")
+    offsets = messages.groupBy(*keep, block, "msg_offset").agg(F.count("*").alias("_n"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("msg_offset"))
+    runs = offsets.withColumn("_run", F.col("msg_offset") - place).groupBy(*key, "_run").agg(
+        F.min("msg_offset").alias("from_offset"), F.max("msg_offset").alias("to_offset"), F.sum("_n").alias("deliveries"))
+    return runs.drop("_run")
+
+
+def joined_runs(runs: DataFrame, keep: tuple[str, ...] = ("topic", "part")) -> DataFrame:
+    """Runs of :func:`offset_runs` without the borders of blocks: ``keep`` columns, from_offset, to_offset, deliveries.
+
+    Reads one row a run and block, so a topic partition has as many rows here as
+    blocks and gaps.
+    """
+    order = Window.partitionBy(*keep).orderBy("from_offset")
+    begins = F.when(F.lag("to_offset").over(order) + 1 == F.col("from_offset"), 0).otherwise(1)
+    numbered = runs.withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(order))
+    return numbered.groupBy(*keep, "_run").agg(
+        F.min("from_offset").alias("from_offset"), F.max("to_offset").alias("to_offset"),
+        F.sum("deliveries").alias("deliveries")).drop("_run")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
@@ -115,6 +115,67 @@ def keep_zero_windows(
     )
 
 
+def _levels(panes: DataFrame, keys: Sequence[str], effects: dict[str, dict[int, int]], count_col: str) -> DataFrame:
+    """Sums that change at few window ends, one row for each change: keys..., _end, sums..., _next.
+
+    ``effects`` tells for each sum how many microseconds after a pane's start its
+    count is added (1) or taken away (-1). ``_next`` is the end at which a sum
+    changes again, null after the last change. A key has a few rows a pane, however
+    many messages it stands in, so its rows grow with time only.
+    """
+    shifts = sorted({x for effect in effects.values() for x in effect})
+    moves = F.array(*[F.struct((F.unix_micros("pane_start") + x).alias("_end"), *[
+        (F.col(count_col) * effect.get(x, 0)).alias(name) for name, effect in effects.items()]) for x in shifts])
+    # What follows is many times its shuffled input, so the partition count stays as configured.
+    parallelism = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = panes.repartition(parallelism, *keys).select(*keys, F.inline(moves))
+    changes = dealt.groupBy(*keys, "_end").agg(*[F.sum(x).alias(x) for x in effects])
+    changes = changes.where(" OR ".join(f"{x} <> 0" for x in effects))
+    order = Window.partitionBy(*keys).orderBy("_end")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(*keys, "_end", *[F.sum(x).over(so_far).alias(x) for x in effects], F.lead("_end").over(order).alias("_next"))
+
+
+def window_stretches(
+    panes: DataFrame, keys: Sequence[str], window_seconds: int = 600, slide_seconds: int = 10, count_col: str = "number",
+) -> DataFrame:
+    """Sliding window counts as stretches of time: keys..., from_end, to_end, count.
+
+    The count of a key is the same at every window end from ``from_end`` to
+    ``to_end``. A key stays with count 0 after it has left the window, up to the
+    last window end that holds any row. The output grows with the changes of the
+    counts; :func:`keep_zero_windows` gives the same counts one window end a row.
+    """
+    slide, window = slide_seconds * MICROS, window_seconds * MICROS
+    last_pane = panes.agg(F.max(F.unix_micros("pane_start"))).first()[0] or 0
+    levels = _levels(panes, keys, {count_col: {slide: 1, window + slide: -1}}, count_col)
+    last = F.lit(last_pane + window)
+    levels = levels.where(F.col("_end") <= last)
+    return levels.select(*keys, F.timestamp_micros("_end").alias("from_end"),
+                         F.timestamp_micros(F.least(F.col("_next") - slide, last)).alias("to_end"), count_col)
+
+
+def rising_most(
+    panes: DataFrame, keys: Sequence[str], top: int = 10, window_seconds: int = 600, slide_seconds: int = 10,
+    count_col: str = "number",
+) -> DataFrame:
+    """The keys whose count rose most against the window before: window_end, rank, keys..., count, previous.
+
+    ``previous`` is the count over the window that ends where this one begins. Only
+    keys that rose are ranked, by their rise and then by the keys in ascending
+    order. Both windows come from one set of panes. Every task cuts the keys of a
+    window end down to ``top`` before they are shuffled to be ranked.
+    """
+    slide, window = slide_seconds * MICROS, window_seconds * MICROS
+    levels = _levels(panes, keys, {count_col: {slide: 1, window + slide: -1},
+                                   "previous": {window + slide: 1, 2 * window + slide: -1}}, count_col)
+    ends = F.sequence(F.col("_end"), F.col("_next") - slide, F.lit(slide))
+    risen = levels.where(F.col(count_col) > F.col("previous")).select(*keys, count_col, "previous", F.explode(ends).alias("_end"))
+    order = Window.partitionBy("_end").orderBy((F.col("previous") - F.col(count_col)).asc(), *keys)
+    ranked = risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select(F.timestamp_micros("_end").alias("window_end"), "rank", *keys, count_col, "previous")
+
+
 def fill_intervals(
     results: DataFrame, labels: Sequence[str], interval_seconds: int, start_col: str = "batch_start",
     label_col: str = "tb", value_col: str = "total", constant_labels: Sequence[str] = (),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as msg
+from tessera.operators.arrival import joined_runs, offset_runs
 from tessera.operators.tables import distinct_union, labelled_count
 from tessera.operators.words import count_words, tokenize
 from tessera.session import run_folder, table_path
@@ -61,6 +62,19 @@ def message_values(spark: SparkSession, folder: str) -> DataFrame:
     return msg.message_values(_keyed(spark, folder, "topic", "part", "msg_offset", "value"))
 
 
+def delivered_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset ranges of both message tables that arrived, to find lost messages and read them again.
+
+    Returns source, topic, part, from_offset, to_offset, deliveries: every offset of
+    a range arrived, and the next one on either side did not.
+    """
+    columns = ("topic", "part", "msg_offset")
+    both = [rows(spark, folder, *columns).withColumn("source", F.lit(name))
+            for name, rows in (("keyed_messages", _keyed), ("text_messages", _text))]
+    key = ("source", "topic", "part")
+    return joined_runs(offset_runs(both[0].unionByName(both[1]), keep=key), key)
+
+
 def keyed_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word count over keyed payloads read as text lines: word, number."""
     return count_words(_keyed(spark, folder, "value"), "value")
@@ -250,3 +264,16 @@ ENCODE_TEXT_MESSAGES_SQL = f"""
 SELECT file, line_no, NULL::VARCHAR AS key, array_to_string({TOKENS_SQL_EXPR.format(c='line')}, ' ') AS value
 FROM corpus_text
 """
+
+DELIVERED_OFFSET_RANGES_SQL = """
+WITH offsets AS (
+  SELECT source, topic, part, msg_offset, count(*) AS n
+  FROM (SELECT 'keyed_messages' AS source, topic, part, msg_offset FROM keyed_messages
+        UNION ALL SELECT 'text_messages', topic, part, msg_offset FROM text_messages)
+  GROUP BY ALL
+), runs AS (
+  SELECT *, msg_offset - row_number() OVER (PARTITION BY source, topic, part ORDER BY msg_offset) AS run FROM offsets
+)
+SELECT source, topic, part, min(msg_offset) AS from_offset, max(msg_offset) AS to_offset, sum(n)::BIGINT AS deliveries
+FROM runs GROUP BY source, topic, part, run
+"""

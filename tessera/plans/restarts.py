@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.windows import sliding_from_panes
-from tessera.plans.messages import STORED_TABLE, register_tmp
+from tessera.plans.messages import FIELDS_SQL_EXPR, STORED_TABLE, register_tmp
 from tessera.plans.streams import BATCH_FILES, BOUNDED, DIRECT_TOPICS
 from tessera.session import run_folder
 from tessera.sinks.files import read_batch_table
 from tessera.sources.streams import MESSAGE_COLUMNS, replay_in_slices
 from tessera.sources.tables import read_table
+from tessera.streaming.keyed_tables import KeyedTables, start_keyed_tables
 from tessera.streaming.routed import final_routed_counts, start_route_panes, start_routed_sql
-from tessera.streaming.sinks import AppendBatchSink, PaneBatchSink, ParquetBatchSink
+from tessera.streaming.sinks import AppendBatchSink, ParquetBatchSink
 from tessera.streaming.word_counts import (
     latest_windows,
+    pane_table,
     start_batch_word_count,
     start_pane_word_count,
     summed_interval_counts,
@@ -56,9 +58,9 @@ def sliding_count_resume(spark: SparkSession, folder: str) -> DataFrame:
     latest emission of a window is the result.
     """
     run = run_folder(spark, "resume-sliding")
-    panes, windows = PaneBatchSink(f"{run}/panes"), ParquetBatchSink(f"{run}/windows")
+    panes, windows = pane_table(f"{run}/panes"), ParquetBatchSink(f"{run}/windows")
     _replay(spark, folder, "text_messages", run, lambda stream, checkpoint: start_pane_word_count(
-        stream, panes, checkpoint, trigger=BOUNDED, windows=windows, pane_table=panes.path))
+        stream, panes, checkpoint, trigger=BOUNDED, windows=windows))
     return latest_windows(read_batch_table(spark, windows.path))
 
 
@@ -83,3 +85,29 @@ def sliding_route_counts_resume(spark: SparkSession, folder: str) -> DataFrame:
     _replay(spark, folder, "keyed_messages", run, lambda stream, checkpoint: start_route_panes(
         stream, panes, checkpoint, quarantine=ParquetBatchSink(f"{run}/rejects"), trigger=BOUNDED))
     return sliding_from_panes(read_batch_table(spark, panes.path), ["tb"], 600, 10, count_col="total")
+
+
+def keyed_stream_to_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the keyed stream as (id, word) tables named by the message keys, over several starts.
+
+    Returns the records of all tables: table_name, topic, part, msg_offset, id,
+    word. Every message is stored once, however often it was delivered.
+    """
+    run = run_folder(spark, "keyed-tables")
+    tables = KeyedTables(f"{run}/tables")
+    _replay(spark, folder, "keyed_messages", run,
+            lambda stream, checkpoint: start_keyed_tables(stream, tables, checkpoint, trigger=BOUNDED))
+    return tables.all_tables(spark).select("table_name", "topic", "part", "msg_offset", "id", "word")
+
+
+KEYED_STREAM_TO_STORED_TABLES_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT key, topic, part, msg_offset, value, {FIELDS_SQL_EXPR.format(c='value')} AS f
+  FROM keyed_messages WHERE key <> '' AND value IS NOT NULL
+), records AS (
+  SELECT *, CASE WHEN len(f) <> 2 THEN '1' WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN f[1] END AS digits FROM m
+)
+SELECT key AS table_name, topic, part, msg_offset, TRY_CAST(digits AS INTEGER) AS id,
+       CASE WHEN len(f) = 2 THEN f[2] ELSE value END AS word
+FROM records WHERE TRY_CAST(digits AS INTEGER) IS NOT NULL
+"""

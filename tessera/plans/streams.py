@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.arrival import arrival_lateness, lateness_histogram
 from tessera.operators.messages import parse_records, route_by_key
-from tessera.operators.windows import fill_intervals, keep_zero_windows, pane_counts, sliding_from_panes
+from tessera.operators.windows import fill_intervals, keep_zero_windows, pane_counts, sliding_from_panes, window_stretches
 from tessera.plans.messages import FIELDS_SQL_EXPR, STORED_TABLE, TOKENS_SQL_EXPR, register_tmp
 from tessera.session import run_folder, table_path
 from tessera.sinks.files import read_batch_table
@@ -30,11 +30,14 @@ from tessera.sources.streams import (
 )
 from tessera.sources.tables import read_table
 from tessera.streaming.routed import final_routed_counts, start_route_panes, start_routed_sql
-from tessera.streaming.sinks import BatchSink, JdbcBatchSink, PaneBatchSink, ParquetBatchSink
+from tessera.streaming.sinks import BatchSink, JdbcBatchSink, ParquetBatchSink
 from tessera.streaming.word_counts import (
+    latest_trends,
+    pane_table,
     start_batch_word_count,
     start_pane_word_count,
     start_sliding_word_count_watermark,
+    start_trending_words,
     summed_interval_counts,
 )
 
@@ -122,6 +125,30 @@ def sliding_word_count_keep_zeros(spark: SparkSession, folder: str) -> DataFrame
     return keep_zero_windows(_panes_replay(spark, folder, "sliding-keep-zeros"), ["word"])
 
 
+def sliding_word_count_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding counts, zeros of expired words included, as stretches of one count.
+
+    Returns word, from_end, to_end, number: the word has that count at every
+    10-second window end from ``from_end`` to ``to_end``. The rows grow with the
+    changes of the counts and not with words times time, as those of
+    :func:`sliding_word_count_keep_zeros` do.
+    """
+    return window_stretches(_panes_replay(spark, folder, "sliding-stretches"), ["word"])
+
+
+def sliding_trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 10 seconds, the ten words that rose most over the last 10 minutes.
+
+    Returns window_end, rank, word, number and previous, the count over the 10
+    minutes before. Equal rises are ordered by word.
+    """
+    run = run_folder(spark, "trending-words")
+    trends = ParquetBatchSink(f"{run}/trends")
+    _finish(start_trending_words(_text_stream(spark, folder), pane_table(f"{run}/panes"), trends, f"{run}/checkpoint",
+                                 trigger=BOUNDED))
+    return latest_trends(read_batch_table(spark, trends.path))
+
+
 def sliding_word_count_watermark(spark: SparkSession, folder: str, delay: str = "1 minute") -> DataFrame:
     """Sliding counts emitted once per closed window; rows later than ``delay`` are dropped.
 
@@ -237,19 +264,32 @@ def socket_word_count_job(
 
 
 def kafka_sliding_word_count_job(
-    spark: SparkSession, brokers: str, topics: str, pane_table: str, window_table: str, checkpoint: str,
+    spark: SparkSession, brokers: str, topics: str, pane_folder: str, window_folder: str, checkpoint: str,
     security_protocol: str | None = None,
 ) -> StreamingQuery:
-    """Every 10 seconds: store pane counts in ``pane_table`` and emit the changed windows to ``window_table``.
+    """Every 10 seconds: store pane counts under ``pane_folder`` and emit the changed windows to ``window_folder``.
 
     Read the current counts with :func:`tessera.streaming.word_counts.latest_windows`
-    over ``window_table``, or recompute them with :func:`sliding_from_panes` over
-    ``pane_table``.
+    over ``window_folder``, or recompute them with :func:`sliding_from_panes` over
+    the panes, ``pane_table(pane_folder).read(spark)``.
+    """
+    stream = kafka_stream(spark, brokers=brokers, topics=topics, max_messages=BATCH_MESSAGES, security_protocol=security_protocol,
+                          starting_offsets="earliest")
+    return start_pane_word_count(stream, pane_table(pane_folder), checkpoint, windows=ParquetBatchSink(window_folder))
+
+
+def trending_words_job(
+    spark: SparkSession, brokers: str, topics: str, pane_folder: str, trend_folder: str, checkpoint: str,
+    security_protocol: str | None = None,
+) -> StreamingQuery:
+    """Every 10 seconds: rank the ten words that rose most, for every window end that new messages changed.
+
+    Read the current ranking with :func:`tessera.streaming.word_counts.latest_trends`
+    over ``trend_folder``.
     """
     stream = kafka_stream(spark, brokers=brokers, topics=topics, max_messages=BATCH_MESSAGES, security_protocol=security_protocol,
                           starting_offsets="earliest")
-    return start_pane_word_count(stream, PaneBatchSink(pane_table), checkpoint,
-                                 windows=ParquetBatchSink(window_table), pane_table=pane_table)
+    return start_trending_words(stream, pane_table(pane_folder), ParquetBatchSink(trend_folder), checkpoint)
 
 
 def routed_stream_job(
@@ -324,6 +364,35 @@ FROM (SELECT ts, unnest({TOKENS_SQL_EXPR.format(c='value')}) AS word FROM text_m
 GROUP BY ALL
 """
 
+SLIDING_WORD_COUNT_STRETCHES_SQL = f"""
+WITH counts AS ({KAFKA_SLIDING_WORD_COUNT_SQL}),
+last AS (SELECT max(window_end) AS last_end FROM counts),
+levels AS (
+  SELECT * FROM counts
+  UNION ALL
+  SELECT c.window_end + INTERVAL 10 SECOND, c.word, 0 FROM counts c, last
+  WHERE c.window_end < last_end
+    AND NOT EXISTS (SELECT 1 FROM counts d WHERE d.word = c.word AND d.window_end = c.window_end + INTERVAL 10 SECOND)
+), changes AS (
+  SELECT *, lag(number) OVER (PARTITION BY word ORDER BY window_end) AS before FROM levels
+)
+SELECT word, window_end AS from_end,
+       coalesce(lead(window_end) OVER (PARTITION BY word ORDER BY window_end) - INTERVAL 10 SECOND, last_end) AS to_end, number
+FROM changes, last WHERE number IS DISTINCT FROM before
+"""
+
+SLIDING_TRENDING_WORDS_SQL = f"""
+WITH counts AS (
+  SELECT make_timestamp(((epoch_us(ts) // 10000000) + k) * 10000000) AS window_end, word,
+         (count(*) FILTER (k <= 60))::BIGINT AS number, (count(*) FILTER (k > 60))::BIGINT AS previous
+  FROM (SELECT ts, unnest({TOKENS_SQL_EXPR.format(c='value')}) AS word FROM text_messages), range(1, 121) t(k)
+  GROUP BY ALL
+)
+SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY number - previous DESC, word)::INTEGER AS rank,
+       word, number, previous
+FROM counts WHERE number > previous QUALIFY rank <= 10
+"""
+
 _KEYED_RECORDS = f"""
 WITH m AS (
   SELECT key, value, ts, make_timestamp((epoch_us(ts) // 10000000) * 10000000) AS batch_start,

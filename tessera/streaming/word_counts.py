@@ -6,6 +6,8 @@
   batches; sliding 10-minute counts are derived from it at any time and hold
   every row however late it arrives. Optionally every batch also emits the
   windows it changed (:func:`latest_windows` reads the current counts).
+* :func:`start_trending_words` - every batch emits the words that rose most in the
+  windows it changed (:func:`latest_trends` reads the current ranking).
 * :func:`start_sliding_word_count_watermark` - sliding counts emitted once per
   closed window through Spark's state store; rows later than the watermark
   delay are dropped.
@@ -15,18 +17,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.windows import interval_start, pane_counts, sliding_from_panes
+from tessera.operators.windows import MICROS, interval_start, pane_counts, rising_most, sliding_from_panes
 from tessera.operators.words import tokenize
-from tessera.sinks.files import read_batch_table
 from tessera.sources.streams import parse_topics
+from tessera.streaming.history import HistoryTable
 from tessera.streaming.sinks import BatchSink, console_preview, fan_out
 
-
 HOUR_MICROS = 3_600_000_000
+PANE_SCHEMA = "pane_start timestamp, word string, number bigint"
 
 
 def words_of(messages: DataFrame) -> DataFrame:
@@ -92,6 +94,25 @@ def summed_interval_counts(written: DataFrame, count_type: str = "bigint") -> Da
     return written.groupBy("batch_start", "word").agg(F.sum("number").cast(count_type).alias("number"))
 
 
+def pane_table(path: str, merge_every: int = 360) -> HistoryTable:
+    """Stored (pane_start, word, number), read by whole hours since the epoch (``pane_hour``)."""
+    def added_up(panes: DataFrame) -> DataFrame:
+        return panes.groupBy("pane_hour", "pane_start", "word").agg(F.sum("number").alias("number"))
+
+    return HistoryTable(path, "pane_hour", PANE_SCHEMA, merge_every, added_up)
+
+
+def _by_hour(panes: DataFrame) -> DataFrame:
+    return panes.withColumn("pane_hour", F.floor(F.unix_micros("pane_start") / HOUR_MICROS).cast("bigint"))
+
+
+def _hours_near(panes: DataFrame, reach_seconds: int) -> list[int]:
+    """The hours within ``reach_seconds`` of any pane: a few numbers for each hour of the batch."""
+    micros, reach = F.unix_micros("pane_start"), reach_seconds * MICROS
+    hours = F.sequence(F.floor((micros - reach) / HOUR_MICROS), F.floor((micros + reach) / HOUR_MICROS))
+    return [x[0] for x in panes.select("pane_start").distinct().select(F.explode(hours)).distinct().collect()]
+
+
 def start_pane_word_count(
     messages: DataFrame,
     sink: BatchSink,
@@ -100,63 +121,85 @@ def start_pane_word_count(
     trigger: dict | None = None,
     name: str | None = None,
     windows: BatchSink | None = None,
-    pane_table: str | None = None,
     window_seconds: int = 600,
 ) -> StreamingQuery:
     """Write (pane_start, word, number) for every micro-batch; the window state lives in the sink.
 
-    With ``windows`` (and ``pane_table``, the folder ``sink`` writes to), every
-    micro-batch also emits the window counts it changed, computed from all panes
-    stored so far: (window_end, word, number) tagged with the batch. A pane table
-    laid out by hour (:class:`tessera.streaming.sinks.PaneBatchSink`) is read only
-    around the batch's own panes. The latest
-    batch's row for a window holds its count (:func:`latest_windows`).
+    With ``windows``, ``sink`` must be a :func:`pane_table`, and every micro-batch
+    also emits the window counts it changed, computed from all panes stored so far:
+    (window_end, word, number) tagged with the batch. Only the hours around the
+    batch's own panes are opened. The latest batch's row for a window holds its
+    count (:func:`latest_windows`).
     """
-    values = messages.select("ts", "value")
-    if windows is not None and pane_table is None:
-        raise ValueError("emitting windows needs the pane table folder")
+    if windows is not None and not isinstance(sink, HistoryTable):
+        raise ValueError("emitting windows needs a pane table as sink")
+
+    def changed(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        known = earlier.join(new.select("word").distinct(), "word", "left_semi")
+        both = new.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
+        return sliding_from_panes(both, ["word"], window_seconds, pane_seconds, touched_col="_new")
+
+    return _start_panes(messages, sink, checkpoint, pane_seconds, trigger, name, windows, changed, window_seconds)
 
+
+def _start_panes(messages: DataFrame, sink: BatchSink, checkpoint: str, pane_seconds: int, trigger: dict | None,
+                 name: str | None, results: BatchSink | None, compute, reach_seconds: int) -> StreamingQuery:
+    """Store each micro-batch's panes and emit ``compute(its panes, earlier panes within reach)``."""
     def process(batch: DataFrame, batch_id: int) -> None:
         panes = pane_counts(words_of(batch), ["word"], pane_seconds)
-        if windows is None:
+        if not isinstance(sink, HistoryTable):
             sink(panes, batch_id)
             return
         panes = panes.persist()
         try:
-            sink(panes, batch_id)
-            changed = _changed_windows(panes, pane_table, batch_id, window_seconds, pane_seconds)
-            windows(changed, batch_id)
+            sink(_by_hour(panes), batch_id)
+            if results is not None:
+                earlier = sink.before(batch.sparkSession, batch_id, _hours_near(panes, reach_seconds)).drop("pane_hour")
+                results(compute(panes, earlier), batch_id)
         finally:
             panes.unpersist()
 
     trigger = trigger or {"processingTime": f"{pane_seconds} seconds"}
-    return _start(values, process, checkpoint, trigger, name)
+    return _start(messages.select("ts", "value"), process, checkpoint, trigger, name)
 
 
-def _changed_windows(panes: DataFrame, pane_table: str, batch_id: int, window_seconds: int,
-                     slide_seconds: int) -> DataFrame:
-    """Full counts of the windows that this batch's panes fall in."""
-    spark = panes.sparkSession
-    micros = F.unix_micros("pane_start")
-    span = panes.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    new = panes.withColumn("_new", F.lit(True))
-    if span.lo is None:
-        return sliding_from_panes(new, ["word"], window_seconds, slide_seconds, touched_col="_new")
-    # Panes that share a window with this batch's panes lie within one window length of them.
-    reach = window_seconds * 1_000_000
-    low, high = F.timestamp_micros(F.lit(span.lo - reach)), F.timestamp_micros(F.lit(span.hi + reach))
-    stored = read_batch_table(spark, pane_table)
-    if "pane_hour" in stored.columns:
-        stored = stored.filter(F.col("pane_hour").between((span.lo - reach) // HOUR_MICROS, (span.hi + reach) // HOUR_MICROS))
-    earlier = (
-        stored
-        .filter(F.col("batch_id") < batch_id)
-        .filter((F.col("pane_start") > low) & (F.col("pane_start") < high))
-        .join(panes.select("word").distinct(), "word", "left_semi")
-        .select("pane_start", "word", "number", F.lit(False).alias("_new"))
-    )
-    both = new.select("pane_start", "word", "number", "_new").unionByName(earlier)
-    return sliding_from_panes(both, ["word"], window_seconds, slide_seconds, touched_col="_new")
+def start_trending_words(
+    messages: DataFrame,
+    panes: HistoryTable,
+    trends: BatchSink,
+    checkpoint: str,
+    top: int = 10,
+    window_seconds: int = 600,
+    slide_seconds: int = 10,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Every ``slide_seconds``, rank the words that rose most against the window before.
+
+    Each micro-batch stores its panes in ``panes`` and emits the ranking of every
+    window end that it changed, over all panes stored so far: window_end, rank,
+    word, number, previous (:func:`tessera.operators.windows.rising_most`). A
+    window end where no word rises any more gives one row of nulls, which takes
+    back an earlier ranking. Read the result with :func:`latest_trends`.
+    """
+    reach = 2 * window_seconds
+
+    def changed(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        slide = slide_seconds * MICROS
+        ends = F.sequence(F.unix_micros("pane_start") + slide, F.unix_micros("pane_start") + reach * MICROS, F.lit(slide))
+        touched = new.select("pane_start").distinct().select(F.explode(ends).alias("_end")).distinct()
+        touched = touched.select(F.timestamp_micros("_end").alias("window_end"))
+        ranked = rising_most(new.unionByName(earlier), ["word"], top, window_seconds, slide_seconds)
+        return touched.join(ranked, "window_end", "left")
+
+    return _start_panes(messages, panes, checkpoint, slide_seconds, trigger, name, trends, changed, reach)
+
+
+def latest_trends(emitted: DataFrame) -> DataFrame:
+    """(window_end, rank, word, number, previous) from emitted rankings: each window's latest batch."""
+    newest = Window.partitionBy("window_end").orderBy(F.desc("batch_id"))
+    latest = emitted.withColumn("_age", F.rank().over(newest)).where("_age = 1 AND rank IS NOT NULL")
+    return latest.select("window_end", "rank", "word", "number", "previous")
 
 
 def latest_windows(emitted: DataFrame) -> DataFrame:

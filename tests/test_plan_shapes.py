@@ -53,21 +53,6 @@ def test_average_by_name_combines_before_the_shuffle(spark, folder):
     assert "partial_sum" in plan and "Python" not in plan and "Arrow" not in plan
 
 
-def test_panes_of_other_hours_are_pruned(spark, scratch):
-    from tessera.streaming.sinks import PaneBatchSink
-    from tessera.streaming.word_counts import _changed_windows
-
-    sink = PaneBatchSink(f"{scratch}/panes")
-    panes = spark.range(50).selectExpr("timestamp_seconds(id * 3600) AS pane_start", "'w' AS word", "id AS number")
-    sink(panes, 0)
-    sink(panes.where("number < 10"), 1)
-    sink(panes.where("number < 10"), 1)
-    assert spark.read.parquet(sink.path).count() == 60
-    plan = _plan(_changed_windows(panes.where("number = 7"), sink.path, 2, 600, 10))
-    filters = plan[plan.index("PartitionFilters: ["):].partition("]")[0]
-    assert "pane_hour" in filters
-
-
 def test_sliding_windows_shuffle_pane_rows_once(spark):
     df = spark.range(2000).selectExpr("timestamp_seconds(id * 7) AS ts", "concat('w', id % 13) AS word")
     windows = sliding_from_panes(pane_counts(df, ["word"], 10), ["word"], 600, 10)

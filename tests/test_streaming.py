@@ -201,16 +201,16 @@ def test_live_keep_zeros_matches_bounded_form(spark, scratch):
 
 
 def test_emitted_windows_track_late_rows_across_batches(spark, scratch):
-    from tessera.streaming.word_counts import latest_windows
+    from tessera.streaming.word_counts import latest_windows, pane_table
 
     src = f"{scratch}/src"
     msgs = _messages(spark, [(1, "a"), (2, "a"), (3, "b"), (11, "a"), (21, "c"), (31, "c"), (41, "c"),
                              (2, "a"), (45, "b")])
     _stage(spark, src, [msgs.filter("msg_offset < 5"), msgs.filter("msg_offset between 5 and 6"),
                         msgs.filter("msg_offset >= 7")])
-    panes, windows = ParquetBatchSink(f"{scratch}/panes"), ParquetBatchSink(f"{scratch}/windows")
+    panes, windows = pane_table(f"{scratch}/panes", merge_every=2), ParquetBatchSink(f"{scratch}/windows")
     start_pane_word_count(replay_stream(spark, src, max_files_per_trigger=1), panes, f"{scratch}/cp",
-                          trigger=BOUNDED, windows=windows, pane_table=panes.path,
+                          trigger=BOUNDED, windows=windows,
                           window_seconds=30).awaitTermination()
     emitted = read_batch_table(spark, windows.path)
     assert emitted.select("batch_id").distinct().count() == 3
