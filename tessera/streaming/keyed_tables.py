@@ -37,7 +37,7 @@ def _era(offset: Column) -> Column:
 class KeyedTables:
     """The tables under ``path``; ``buckets`` must stay as it was when they were begun."""
 
-    def __init__(self, path: str, buckets: int = 64, merge_every: int = 360):
+    def __init__(self, path: str, buckets: int = 32, merge_every: int = 360):
         self.buckets = buckets
         self.records = HistoryTable(f"{path}/records", "bucket", RECORDS, merge_every, order=("table_name",))
         self.delivered = HistoryTable(f"{path}/delivered", "era", RANGES, merge_every)
