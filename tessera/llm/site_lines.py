@@ -10,15 +10,24 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.session import run_folder
 
 RATIO, LEAST_PAGES = 0.08, 2
+#: Lines under this many characters meet by chance; they must stand on one page more.
+SHORT_LINE = 12
 #: Near copies, and the rows of a band that find nearly all pairs at this similarity.
 COPY_PERCENT, COPY_ROWS = 80, 10
 
+#: Character references of HTML that are written out; "amp" comes last, so nothing is decoded twice.
+ENTITIES = {"nbsp": " ", "copy": "©", "quot": '"', "apos": "'", "#39": "'", "lt": "<", "gt": ">", "amp": "&"}
+
 
 def html_lines(html: Column) -> Column:
     """Visible text of a web page, one line for each block element."""
     text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "\n")
     text = F.regexp_replace(text, r"(?i)</?(a|b|i|u|em|strong|span|code|small|sup|sub)(\s[^>]*)?>", "")
-    return F.regexp_replace(text, r"<[^>]*>", "\n")
+    text = F.regexp_replace(text, r"<[^>]*>", "\n")
+    plain = text
+    for name, sign in ENTITIES.items():
+        plain = F.replace(plain, F.lit(f"&{name};"), F.lit(sign))
+    return F.when(text.contains("&"), plain).otherwise(text)
 
 
 def host_of(url: Column) -> Column:
@@ -33,22 +42,27 @@ def _line_keys(text: Column) -> Column:
 
 
 def _key(line: Column) -> Column:
-    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.reverse(line), F.length(line)).alias("b"))
+    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.reverse(line), F.length(line)).alias("b"),
+                    (F.length(line) < SHORT_LINE).alias("short"))
+
 
+def _frequent(counts: DataFrame, totals: DataFrame, ratio: float, least_pages: int, path: str) -> DataFrame:
+    """The keys that stand on more than ``ratio`` of a site's pages, as one list for each site.
 
-def _frequent(counts: DataFrame, totals: DataFrame, ratio: float, least_pages: int) -> DataFrame:
-    """The keys that stand on more than ``ratio`` of a site's pages, as one list for each site."""
-    many = counts.where(F.col("_n") >= least_pages).join(totals, "_site").where(F.col("_n") > ratio * F.col("_pages"))
-    return many.groupBy("_site").agg(F.collect_list("_key").alias("_drop"))
+    Stored, so that nothing but a shuffle stands between the pages and the join with
+    these lists, and adaptive execution can split a site of any size.
+    """
+    many = counts.where(F.col("_n") >= least_pages + F.col("_key.short").cast("int")).join(totals, "_site")
+    many = many.where(F.col("_n") > ratio * F.col("_pages"))
+    return stored(many.groupBy("_site").agg(F.collect_list("_key").alias("_drop")), path)
 
 
-def _copies_counted_once(own: DataFrame, frequent: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _copies_counted_once(own: DataFrame, frequent: DataFrame, totals: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
     """Pages that hold each frequent line, and pages of each site, with a group of near copies as one page.
 
     Only pages with a frequent line are compared; no other page counts for one.
     """
     spark = own.sparkSession
-    run = run_folder(spark, "site-lines")
     shared = own.join(frequent, "_site").withColumn("_keys", F.array_intersect("_keys", "_drop")).where(F.size("_keys") > 0)
     # Stored, since the numbers only name the same rows as long as nothing is computed again.
     shared = stored(shared.select(F.monotonically_increasing_id().alias("doc_id"), "_site", "_text", "_keys"), f"{run}/shared")
@@ -75,17 +89,20 @@ def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = RATIO
 
     Lines are counted per site and key with partial sums before the shuffle, and
     the frequent ones again without copies. The lines to drop are at most (lines
-    a page / ratio) for each site; pages meet them in a join that adaptive
-    execution can split for a site of any size.
+    a page / ratio) for each site.
     """
-    own = pages.select(F.col(site).alias("_site"), F.col(text).alias("_text"), F.array_distinct(_line_keys(F.col(text))).alias("_keys"))
+    run = run_folder(pages.sparkSession, "site-lines")
+    site = F.col(f"`{site}`")
+    own = pages.select(site.alias("_site"), F.col(f"`{text}`").alias("_text"), F.array_distinct(_line_keys(F.col(f"`{text}`"))).alias("_keys"))
     own = own.where("_site is not null")
     totals = own.groupBy("_site").agg(F.count("*").alias("_pages"))
     counts = own.select("_site", F.explode("_keys").alias("_key")).groupBy("_site", "_key").agg(F.count("*").alias("_n"))
-    frequent = _frequent(counts, totals, ratio, least_pages)
-    frequent = _frequent(*_copies_counted_once(own, frequent, totals), ratio, least_pages)
-    joined = pages.join(frequent, pages[site] == frequent["_site"], "left")
-    kept = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains("_drop", _key(F.trim(x))) | (F.trim(x) == ""))
+    frequent = _frequent(counts, totals, ratio, least_pages, f"{run}/frequent")
+    frequent = _frequent(*_copies_counted_once(own, frequent, totals, run), ratio, least_pages, f"{run}/dropped")
+    # The page travels as one column, so its columns may have any names.
+    joined = pages.select(site.alias("_site"), F.struct("*").alias("_page")).join(frequent, "_site", "left")
+    whole = F.col("_page")[text]
+    kept = F.filter(F.split(whole, "\n"), lambda x: ~F.array_contains("_drop", _key(F.trim(x))) | (F.trim(x) == ""))
     left = F.array_join(kept, "\n")
-    cleaned = F.when(F.col("_drop").isNull() | (F.trim(F.translate(left, "\n", " ")) == ""), F.col(text)).otherwise(left)
-    return joined.withColumn(text, cleaned).select(*(F.col(f"`{x}`") for x in pages.columns))
+    cleaned = F.when(F.col("_drop").isNull() | (F.trim(F.translate(left, "\n", " ")) == ""), whole).otherwise(left)
+    return joined.select(*((cleaned if x == text else F.col("_page")[x]).alias(x) for x in pages.columns))

@@ -105,10 +105,53 @@ def test_small_sites_lose_their_site_lines(spark):
     assert got == dict(enumerate([*texts, "Imprint and contact\nOne page"]))
 
 
+def _plain_site_lines(pages, ratio):
+    """The rule for sites without near copies, in plain Python."""
+    on, totals = Counter(), Counter()
+    for host, text in pages.values():
+        totals[host] += 1
+        on.update({(host, line.strip(" ")) for line in text.split("\n")})
+    drop = {x for x, n in on.items() if x[1] and n >= 2 + (len(x[1]) < 12) and n > ratio * totals[x[0]]}
+    left = {k: "\n".join(x for x in text.split("\n") if (host, x.strip(" ")) not in drop) for k, (host, text) in pages.items()}
+    return {k: x if x.strip(" \n") else pages[k][1] for k, x in left.items()}
+
+
+def test_site_lines_against_a_plain_version(spark):
+    rng = random.Random(8)
+    common = ["Home", "Imprint and contact", "All rights reserved by the owner", "  Read more articles  ", ""]
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
+    # Columns named like the ones that the operator adds.
+    pages = {k: (f"h{k % 7}", "\n".join([*rng.sample(common, rng.randint(0, 3)), *(" ".join(word() for _ in range(rng.randint(1, 9)))
+                                                                                  for _ in range(rng.randint(0, 6)))])) for k in range(150)}
+    df = spark.createDataFrame([(k, *x, k, k, k) for k, x in pages.items()], "page int, _site string, text string, _drop int, _page int, _keys int")
+    got = drop_site_lines(df, "_site", "text", ratio=0.3)
+    assert got.columns == df.columns and got.where("_drop <> page or _page <> page or _keys <> page").count() == 0
+    assert {r.page: r.text for r in got.collect()} == _plain_site_lines(pages, 0.3)
+
+
+def test_a_large_site_is_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {x: spark.conf.get(x, None) for x in settings}
+    for x, value in settings.items():
+        spark.conf.set(x, value)
+    try:
+        df = spark.range(0, 6000, 1, 12).selectExpr(
+            "if(id % 3 = 0, concat('h', id % 500), 'big') AS host",
+            "concat('Imprint and contact\n', sha2(string(id), 512), ' ', sha2(string(-id), 512)) AS text")
+        cleaned = drop_site_lines(df, "host", "text")
+        assert cleaned.where("text like 'Imprint%'").count() == 0
+        cleaned.collect()
+        assert "skewed" in cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for x, value in before.items():
+            spark.conf.unset(x) if value is None else spark.conf.set(x, value)
+
+
 def test_page_text_and_host(spark):
-    row = spark.sql("SELECT 'HTTPS://me@Www.Site.example:80/x' AS url, '<p>a <b>b</b><br>c<script>d()</script><!-- e --></p>' AS html")
+    row = spark.sql("SELECT 'HTTPS://me@Www.Site.example:80/x' AS url, '<p>a <b>b</b><br>c &amp;lt; &copy;<script>d()</script><!-- e --></p>' AS html")
     host, text = row.select(host_of(row.url), html_lines(row.html)).first()
-    assert host == "www.site.example" and text.split() == ["a", "b", "c"]
+    assert host == "www.site.example" and text.split() == ["a", "b", "c", "&lt;", "©"]
 
 
 def test_benchmark_leaks(spark, odd_docs, no_docs):
