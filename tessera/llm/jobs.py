@@ -22,6 +22,7 @@ from tessera.llm import (
     token_store,
     top_matches,
     toxicity,
+    whitening,
 )
 from tessera.llm.components import stored
 from tessera.session import run_folder, table_path
@@ -100,6 +101,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_matches.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first four whitened principal components."""
+    return whitening.whitened_embeddings(spark, spark.read.parquet(table_path(folder, "embeddings")))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near copies (85 % of five-word shingles) of every document."""
     return near_duplicates.near_duplicates(spark, _documents(spark, folder))
