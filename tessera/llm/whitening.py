@@ -22,9 +22,9 @@ from tessera.llm.top_matches import whole_numbers
 from tessera.session import run_folder
 
 #: Components of the iterated block beyond the wanted ones, and the degree of the filter.
-SPARE, DEGREE = 8, 10
+SPARE, DEGREE = 28, 10
 #: Certified once the error of each direction is below this, or when rounding lets it fall no further.
-PRECISION = 1e-13
+PRECISION = 1e-12
 #: Shares of the largest eigenvalue below which one counts as 0.
 ZERO = 1e-12
 
