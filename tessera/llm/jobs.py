@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (
     chunked_encoding,
+    collocations,
     decontamination,
     near_duplicates,
     repeated_passages,
@@ -106,6 +107,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return whitening.whitened_embeddings(spark, spark.read.parquet(table_path(folder, "embeddings")))
 
 
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words of each language."""
+    return collocations.collocations(spark, _documents(spark, folder))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near copies (85 % of five-word shingles) of every document."""
     return near_duplicates.near_duplicates(spark, _documents(spark, folder))

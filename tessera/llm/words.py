@@ -85,12 +85,12 @@ class Words:
     hash: np.ndarray      #: 64-bit hash of each word
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of ``texts``; ``lower`` folds A-Z to a-z first."""
+def words_of(texts: pa.Array, lower: bool = False, blank: np.ndarray = BLANK) -> Words:
+    """Find and hash the words of ``texts``; ``lower`` folds A-Z to a-z first, ``blank`` marks the bytes between words."""
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~BLANK[data]
+    inside = ~blank[data]
     filled = offsets[:-1] < offsets[1:]
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     begins, ends = inside.copy(), inside.copy()
