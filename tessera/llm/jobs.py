@@ -16,6 +16,7 @@ from tessera.llm import (
     collocations,
     decontamination,
     near_duplicates,
+    packing,
     repeated_passages,
     secret_findings,
     site_lines,
@@ -107,6 +108,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return whitening.whitened_embeddings(spark, spark.read.parquet(table_path(folder, "embeddings")))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 token ids."""
+    return packing.packed_documents(spark, _documents(spark, folder), _tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
 def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two to five words of each language."""
     return collocations.collocations(spark, _documents(spark, folder))
