@@ -29,7 +29,7 @@ from tessera.session import run_folder
 LONGEST = 5
 #: A chunk begins at one word in so many, by its hash.
 CHUNK_WORDS = 32
-SLICE_BYTES, MOST_COUNTS = 4 << 20, 1 << 21
+SLICE_BYTES, MOST_COUNTS, MOST_PHRASES = 4 << 20, 1 << 21, 1 << 19
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -161,21 +161,52 @@ def _marked(chunks: DataFrame, least: int, sizes: tuple[int, ...], part: int = 0
     return table.ravel()
 
 
+class Tally:
+    """Counts of written-out phrases over many slices; each phrase is written out once."""
+
+    def __init__(self):
+        self.keys, self.at, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.langs: list[str] = []
+        self.texts: list[bytes] = []
+        self.sizes: list[int] = []
+
+    def add(self, phrases: Phrases, size: int, at: np.ndarray) -> None:
+        """Count the phrases of ``size`` words that begin ``at`` these words."""
+        found, first, which = np.unique(phrases.hashes(size)[at], return_index=True, return_inverse=True)
+        place = np.searchsorted(self.keys, found)
+        new = np.ones(len(found), dtype=bool)
+        inside = place < len(self.keys)
+        new[inside] = self.keys[place[inside]] != found[inside]
+        slots = np.empty(len(found), np.int64)
+        slots[~new] = self.at[place[~new]]
+        slots[new] = len(self.texts) + np.arange(new.sum())
+        words, data, langs = phrases.words, phrases.words.data.tobytes(), phrases.langs.to_pylist()
+        for x in at[first[new]].tolist():
+            self.texts.append(b" ".join(data[words.start[k]:words.end[k]] for k in range(x, x + size)))
+            self.langs.append(langs[phrases.lang[x]])
+        self.sizes += [size] * int(new.sum())
+        self.keys, self.at = np.concatenate((self.keys, found[new])), np.concatenate((self.at, slots[new]))
+        order = np.argsort(self.keys)
+        self.keys, self.at = self.keys[order], self.at[order]
+        self.counts = np.concatenate((self.counts, np.zeros(new.sum(), np.int64)))
+        np.add.at(self.counts, slots[which], phrases.weight[at])
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(self.langs, pa.string()), pa.array(self.texts, pa.binary()).cast(pa.string()),
+                                pa.array(self.sizes, pa.int32()), pa.array(self.counts)], names=["lang", "phrase", "words", "n"])
+
+
 def _phrase_counts(bits: np.ndarray):
     """Exact counts of the marked phrases, written out: lang, phrase, words, n."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
         for phrases in _slices(batches):
-            words = phrases.words
             for size in range(1, LONGEST + 1):
-                at = np.flatnonzero(phrases.own & phrases.likely(size, bits))
-                keys, first, which = np.unique(phrases.hashes(size)[at], return_index=True, return_inverse=True)
-                counts = np.zeros(len(keys), np.int64)
-                np.add.at(counts, which, phrases.weight[at])
-                first, data = at[first], words.data.tobytes()
-                texts = [b" ".join(data[words.start[k]:words.end[k]] for k in range(x, x + size)) for x in first.tolist()]
-                yield pa.record_batch([
-                    phrases.langs.take(pa.array(phrases.lang[first])), pa.array(texts, pa.binary()).cast(pa.string()),
-                    pa.array(np.full(len(keys), size, np.int32)), pa.array(counts)], names=["lang", "phrase", "words", "n"])
+                tally.add(phrases, size, np.flatnonzero(phrases.own & phrases.likely(size, bits)))
+            if len(tally.texts) > MOST_PHRASES:
+                yield tally.rows()
+                tally = Tally()
+        yield tally.rows()
 
     return run
 
