@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import text_column
+from tessera.llm.words import text_bytes, text_column, text_slices
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_\-.=@:]{12,}")
 #: Names and their signs before a value; not the end of a Base64 value or the scheme of a URL.
@@ -28,9 +28,7 @@ TRAINING_FINDINGS, TREES, DEPTH = 4000, 24, 8
 #: Words that name a credential.
 SECRET_NAMES = ("token", "secret", "password", "passwd", "pwd", "apikey", "api_key", "api-key", "access_key", "auth",
                 "credential", "private_key", "bearer")
-_NAMED = re.compile("|".join(SECRET_NAMES).encode(), re.I)
 
-# Patterns that both Python and Spark read.
 #: What stands before a secret: a credential's name with a sign, or the scheme of an authorization header.
 SECRET_PLACE = f"(?i)(?:(?:{'|'.join(SECRET_NAMES)})[a-z_\\-]*[\"']?\\s*[=:]\\s*[\"'`]?|\\bbearer\\s+)$"
 #: Values that are secrets anywhere: signed tokens, keys with a provider's prefix, URLs with a password.
@@ -40,7 +38,11 @@ SECRET_SHAPE = (r"^eyJ[A-Za-z0-9_\-]{5,}\.[A-Za-z0-9_\-]{5,}\.[A-Za-z0-9_\-]*|^(
 #: Values that are something else as a whole: numbers, mail addresses, host names, other URLs, lower-case paths.
 CLEAN_VALUE = (r"^(?:[0-9.\-]+|[\w.+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}\.?|[a-z0-9\-]+(?:\.[a-z0-9\-]+)*\.[a-z]{2,}"
                r"|[A-Za-z][A-Za-z0-9+.\-]*://.*|[~.]{0,2}(?:/[a-z0-9._\-]+)+/?)$")
-_PLACE, _SHAPE, _CLEAN = (re.compile(x.encode()) for x in (SECRET_PLACE, SECRET_SHAPE, CLEAN_VALUE))
+
+#: Pairs of bytes, and runs of four letters.
+PAIRS, PARTS = 1 << 16, 26 ** 4
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] += 32
 
 _CLASS = np.full(256, 4, dtype=np.int8)
 for _k, _part in enumerate((b"0123456789", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"+/_-.=@:")):
@@ -59,41 +61,90 @@ def candidates(text: bytes) -> Iterator[tuple[int, bytes, bytes, bytes]]:
             yield start, text[max(0, start - CONTEXT_BYTES):start], value, text[end:end + CONTEXT_BYTES]
 
 
+def _letter_parts(folded: np.ndarray) -> np.ndarray:
+    """Numbers of the runs of four letters a-z at each position; -1 where there is none."""
+    letters = folded.astype(np.int64) - 97
+    letters[(letters < 0) | (letters > 25)] = -PARTS
+    value = ((letters[:-3] * 26 + letters[1:-2]) * 26 + letters[2:-1]) * 26 + letters[3:]
+    return np.maximum(value, -1)
+
+
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of bytes and, after these, each run of four letters occurs in whole texts."""
+    total = np.zeros(PAIRS + PARTS, np.int64)
+    for batch in batches:
+        for _, texts in text_slices(text_column(batch.column(0))):
+            folded = FOLDED[text_bytes(texts)[0]]
+            if len(folded) > 3:
+                parts = _letter_parts(folded)
+                total[:PAIRS] += np.bincount(folded[:-1].astype(np.int64) * 256 + folded[1:], minlength=PAIRS)
+                total[PAIRS:] += np.bincount(parts[parts >= 0], minlength=PARTS)
+    at = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["at", "n"])
+
+
 @dataclass
 class Language:
-    """What ordinary text looks like: character transitions and parts of words."""
+    """What ordinary text looks like: character transitions and the parts of its words."""
 
     transitions: np.ndarray
-    parts: frozenset[bytes]
+    parts: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes], least: int = 3) -> Language:
-        counts, parts = np.ones((256, 256)), {}
-        for text in texts:
-            data = np.frombuffer(text.lower(), np.uint8)
-            np.add.at(counts, (data[:-1], data[1:]), 1)
-            for word in re.findall(rb"[a-z\x80-\xff]{4,}", text.lower()):
-                for i in range(len(word) - 3):
-                    parts[word[i:i + 4]] = parts.get(word[i:i + 4], 0) + 1
-        return cls(np.log(counts / counts.sum(axis=1, keepdims=True)), frozenset(x for x, n in parts.items() if n >= least))
+    def of(cls, docs: DataFrame) -> Language:
+        """Counted over all of ``docs``; the alphabet bounds what reaches the driver.
+
+        A run of four letters belongs to the language if it is commoner than in random letters.
+        """
+        counts = docs.select(F.col("text").cast("string")).mapInArrow(_text_counts, "at bigint, n bigint")
+        found = counts.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros(PAIRS + PARTS)
+        total[found["at"].to_numpy()] = found["n"].to_numpy()
+        pairs, parts = total[:PAIRS].reshape(256, 256) + 1, total[PAIRS:]
+        return cls(np.log(pairs / pairs.sum(axis=1, keepdims=True)), parts >= max(3, parts.sum() / PARTS))
 
     def features(self, before: bytes, value: bytes, after: bytes) -> list[float]:
-        """Length, character classes and transitions, dictionary coverage, path marks, neighbouring words, place and shape."""
+        """Length, character classes and transitions, dictionary coverage, path marks and signs around the value."""
         data = np.frombuffer(value, np.uint8)
-        folded = np.frombuffer(value.lower(), np.uint8)
+        folded = FOLDED[data]
         kinds = _CLASS[data]
         share = np.bincount(kinds, minlength=5) / len(data)
         frequency = np.bincount(data)
         frequency = frequency[frequency > 0] / len(data)
-        lower = value.lower()
-        covered = sum(lower[i:i + 4] in self.parts for i in range(len(lower) - 3)) / max(1, len(lower) - 3)
+        parts = _letter_parts(folded)
+        password = value.find(b"@") > value.find(b":", value.find(b"://") + 3) > value.find(b"://") > 0
         return [
             len(data), *share[:4], (kinds[1:] != kinds[:-1]).mean(), -(frequency * np.log2(frequency)).sum(),
-            self.transitions[folded[:-1], folded[1:]].mean(), covered,
-            value.count(b"/") + value.count(b"\\") + before.endswith((b"/", b"\\")), value.count(b".") + value.count(b"@"),
-            bool(_NAMED.search(before)), before.rstrip(b"\"'` ").endswith((b"=", b":")),
-            before.endswith((b'"', b"'", b"`")) and after[:1] == before[-1:], bool(_NAMED.search(value)),
-            bool(_SHAPE.search(value)) or bool(_PLACE.search(before) and not _CLEAN.search(value))]
+            self.transitions[folded[:-1], folded[1:]].mean(), (self.parts[parts] & (parts >= 0)).mean(),
+            value.count(b"/") + value.count(b"\\") + before.endswith((b"/", b"\\")), value.count(b"."), value.count(b"@"), password,
+            before.rstrip(b"\"'` ").endswith((b"=", b":")), before.endswith((b'"', b"'", b"`")) and after[:1] == before[-1:]]
+
+
+def _word_before(before: bytes) -> bytes:
+    """The word that a value belongs to, such as the name that it is assigned to."""
+    words = re.findall(rb"[a-z]+(?:[_\-][a-z]+)*", before.lower())
+    return words[-1] if words else b""
+
+
+@dataclass
+class Neighbours:
+    """How often the findings behind a word were secrets, learned from labelled ones."""
+
+    shares: dict[bytes, float]
+    #: Share behind words that training did not see.
+    unknown: float = 0.5
+
+    @classmethod
+    def of(cls, words: list[bytes], labels: np.ndarray) -> Neighbours:
+        counts: dict[bytes, list[float]] = {}
+        for word, label in zip(words, labels):
+            entry = counts.setdefault(word, [1.0, 2.0])
+            entry[0] += label
+            entry[1] += 1
+        return cls({word: a / n for word, (a, n) in counts.items()})
+
+    def share(self, before: bytes) -> float:
+        return self.shares.get(_word_before(before), self.unknown)
 
 
 def _grow(rows: np.ndarray, labels: np.ndarray, depth: int, rng: np.random.Generator) -> tuple:
@@ -127,19 +178,31 @@ class SecretForest:
     """Random forest over the features of findings."""
 
     language: Language
+    neighbours: Neighbours
     trees: list[tuple]
 
     @classmethod
     def train(cls, language: Language, findings: list[tuple[bytes, bytes, bytes]], labels: np.ndarray, seed: int = 5) -> SecretForest:
+        """Every other tree sees only the values and the signs around them, the rest also the words before them.
+
+        So a value is judged by what it looks like as well as by what its place says, also where these disagree.
+        """
         rng = np.random.default_rng(seed)
-        rows = np.array([language.features(*x) for x in findings]).reshape(len(findings), -1)
-        draws = [rng.integers(0, len(rows), len(rows)) for _ in range(TREES)] if len(rows) else []
-        return cls(language, [_grow(rows[x], labels[x], DEPTH, rng) for x in draws])
+        forest = cls(language, Neighbours.of([_word_before(x[0]) for x in findings], labels), [])
+        rows = forest._rows(findings)
+        for k in range(TREES if len(rows) else 0):
+            draw = rng.integers(0, len(rows), len(rows))
+            forest.trees.append(_grow(rows[draw][:, :rows.shape[1] - k % 2], labels[draw], DEPTH, rng))
+        return forest
+
+    def _rows(self, findings: list[tuple[bytes, bytes, bytes]]) -> np.ndarray:
+        rows = [[*self.language.features(*x), self.neighbours.share(x[0])] for x in findings]
+        return np.array(rows, dtype=float).reshape(len(findings), -1)
 
     def scores(self, findings: list[tuple[bytes, bytes, bytes]]) -> np.ndarray:
         if not findings or not self.trees:
             return np.zeros(len(findings))
-        rows = np.array([self.language.features(*x) for x in findings], dtype=float)
+        rows = self._rows(findings)
         return np.mean([_leaves(tree, rows) for tree in self.trees], axis=0)
 
 
@@ -176,16 +239,12 @@ def train_from_findings(docs: DataFrame, findings: DataFrame, size: int = TRAINI
     """Train on at most ``size`` labelled findings of each label, chosen by a hash of their value and place.
 
     ``findings`` has the columns of :func:`secret_candidates` and ``label`` (0 or
-    1). The transitions and word parts of ordinary text come from as many
-    documents as one label has findings at most, chosen by a hash of their id.
+    1). The transitions and word parts of ordinary text are counted over all of ``docs``.
     """
     chosen = [findings.where(F.col("label") == k).orderBy(F.xxhash64("value", "doc_id", "position")).limit(size) for k in (0, 1)]
     rows = chosen[0].union(chosen[1]).select("before", "value", "after", "label").collect()
-    ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(size // 4)
-    texts = docs.selectExpr("doc_id", "string(text) AS text").join(F.broadcast(ids), "doc_id").collect()
-    language = Language.of([(x["text"] or "").encode() for x in sorted(texts, key=lambda x: x["doc_id"])])
     rows = sorted((bytes(x[0]), bytes(x[1]), bytes(x[2]), x[3]) for x in rows)
-    return SecretForest.train(language, [x[:3] for x in rows], np.array([x[3] for x in rows], dtype=float))
+    return SecretForest.train(Language.of(docs), [x[:3] for x in rows], np.array([x[3] for x in rows], dtype=float))
 
 
 def secret_findings(spark: SparkSession, docs: DataFrame, forest: SecretForest, least: float = 0.5) -> DataFrame:
@@ -193,7 +252,8 @@ def secret_findings(spark: SparkSession, docs: DataFrame, forest: SecretForest,
 
     Returns ``doc_id, position, secret, score`` for each finding in the whole
     texts of ``docs`` (``doc_id``, ``text``; other columns are ignored);
-    ``position`` counts bytes from 0. Null and empty texts have none.
+    ``position`` counts bytes from 0. Null and empty texts have none; each of several
+    equal rows has its own.
     """
     shared = spark.sparkContext.broadcast(forest)
 

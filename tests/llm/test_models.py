@@ -66,6 +66,34 @@ def test_secrets_of_every_form(spark):
     assert {(r.doc_id, r.secret) for r in found} == {x for x in want if x[0] >= 500}
 
 
+# Made-up findings whose place misleads, labelled by hand: 1 for a credential, 0 for an ordinary value.
+MISLEADING = [
+    ('export DEPLOY_VALUE="{}"', "q7Rk2vXz9LmPw4TbN8sYc3JhF6dG", 1), ("license: '{}'", "Zx81kQpL0vRt5WnB7mYs2HcJ9fDg", 1),
+    ('signing = "{}"', "h3Kd9sLqP2xVb7NwR5tYmZ8cJ4fG", 1), ("webhook_salt='{}'", "mB4xT9qLz7RvK2sWp8NcY5hJd3Fg", 1),
+    ('session: "{}"', "vN6wP3kRx8TzL5qYb2MsH9cJf7Dg", 1), ("cookie = '{}'", "T5yLq8xKz2VnR7wPb4MsC9hJd6Fg", 1),
+    ('token = "{}"', "thewordandthestone", 0), ("password = '{}'", "underTheGreenRiver", 0), ('secret: "{}"', "walks-under-seven-stones", 0),
+    ("api_key = '{}'", "riverAndStoneWalks", 0), ('auth_token = "{}"', "sevenGreenStones1", 0), ("bearer: '{}'", "theRiverWalksUnder", 0)]
+
+
+def test_the_forest_sees_more_than_the_rule_that_labels(spark):
+    rng = random.Random(16)
+    key = lambda: "".join(rng.choices("0123456789abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ", k=rng.randint(24, 40)))
+    # Made-up credentials, and ordinary values of several kinds.
+    forms = [lambda: f'token = "{key()}"', lambda: f"password: '{key()}'", lambda: f"call {rng.randrange(10**13, 10**15)}",
+             lambda: f"see /usr/lib/{rng.choice(['Green', 'Stone', 'River'])}And{rng.choice(['Walks', 'Under', 'Seven'])}/v{rng.randrange(99)}",
+             lambda: f'title = "{rng.choice(["the", "under"])}{rng.choice(["Green", "Seven"])}{rng.choice(["Stones", "Rivers"])}{rng.randrange(9)}"',
+             lambda: f"write to stone.river{rng.randrange(999)}@post.example.com"]
+    docs = spark.createDataFrame([(k, f"{_prose(rng, 40)} {forms[k % 6]()} {_prose(rng, 5)}") for k in range(900)], "doc_id bigint, text string")
+    label = secret_findings.assigned_to_secret_name()
+    forest = secret_findings.train_from_findings(docs, secret_findings.secret_candidates(docs).withColumn("label", label))
+    test = spark.createDataFrame([(k, f"{_prose(rng, 9)} {place.format(x)} {_prose(rng, 5)}") for k, (place, x, _) in enumerate(MISLEADING)],
+                                 "doc_id bigint, text string")
+    by_rule = {r.doc_id for r in secret_findings.secret_candidates(test).where(label == 1).collect()}
+    by_forest = {r.doc_id for r in secret_findings.secret_findings(spark, test, forest).collect()}
+    right = lambda found: sum((k in found) == bool(x[2]) for k, x in enumerate(MISLEADING))
+    assert right(by_forest) >= right(by_rule) + 6
+
+
 def test_top_matches(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.normal(size=6).round(1).tolist()) for k in range(900)] + [(900, [0.5] * 3), (901, [0.25] * 3)]
