@@ -103,6 +103,7 @@ def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = RATIO
     joined = pages.select(site.alias("_site"), F.struct("*").alias("_page")).join(frequent, "_site", "left")
     whole = F.col("_page")[text]
     kept = F.filter(F.split(whole, "\n"), lambda x: ~F.array_contains("_drop", _key(F.trim(x))) | (F.trim(x) == ""))
-    left = F.array_join(kept, "\n")
-    cleaned = F.when(F.col("_drop").isNull() | (F.trim(F.translate(left, "\n", " ")) == ""), whole).otherwise(left)
+    # A column of its own, or Spark would filter the lines once for the check and once for the result.
+    joined = joined.withColumn("_left", F.when(F.col("_drop").isNotNull(), F.array_join(kept, "\n")))
+    cleaned = F.when(F.trim(F.translate("_left", "\n", " ")) != "", F.col("_left")).otherwise(whole)
     return joined.select(*((cleaned if x == text else F.col("_page")[x]).alias(x) for x in pages.columns))
