@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.versions import record_history
 from tessera.operators.windows import sliding_from_panes
 from tessera.plans.messages import FIELDS_SQL_EXPR, STORED_TABLE, register_tmp
 from tessera.plans.streams import BATCH_FILES, BOUNDED, DIRECT_TOPICS
@@ -87,27 +88,56 @@ def sliding_route_counts_resume(spark: SparkSession, folder: str) -> DataFrame:
     return sliding_from_panes(read_batch_table(spark, panes.path), ["tb"], 600, 10, count_col="total")
 
 
+def _keyed_tables(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    tables = KeyedTables(f"{run}/tables")
+    _replay(spark, folder, "keyed_messages", run,
+            lambda stream, checkpoint: start_keyed_tables(stream, tables, checkpoint, trigger=BOUNDED))
+    return tables.all_tables(spark)
+
+
 def keyed_stream_to_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store the keyed stream as (id, word) tables named by the message keys, over several starts.
 
     Returns the records of all tables: table_name, topic, part, msg_offset, id,
     word. Every message is stored once, however often it was delivered.
     """
-    run = run_folder(spark, "keyed-tables")
-    tables = KeyedTables(f"{run}/tables")
-    _replay(spark, folder, "keyed_messages", run,
-            lambda stream, checkpoint: start_keyed_tables(stream, tables, checkpoint, trigger=BOUNDED))
-    return tables.all_tables(spark).select("table_name", "topic", "part", "msg_offset", "id", "word")
+    records = _keyed_tables(spark, folder, run_folder(spark, "keyed-tables"))
+    return records.select("table_name", "topic", "part", "msg_offset", "id", "word")
+
 
+def keyed_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which word each id of each table held, from when to when: table_name, id, word, valid_from, valid_to.
 
-KEYED_STREAM_TO_STORED_TABLES_SQL = f"""
+    The keyed stream is stored over several starts as in
+    :func:`keyed_stream_to_stored_tables`, its rejects in a quarantine; late records
+    take their place by their own time.
+    """
+    run = run_folder(spark, "record-history")
+    return record_history(_keyed_tables(spark, folder, run), f"{run}/history")
+
+
+_KEYED_RECORDS = f"""
 WITH m AS (
-  SELECT DISTINCT key, topic, part, msg_offset, value, {FIELDS_SQL_EXPR.format(c='value')} AS f
+  SELECT DISTINCT key, topic, part, msg_offset, ts, value, {FIELDS_SQL_EXPR.format(c='value')} AS f
   FROM keyed_messages WHERE key <> '' AND value IS NOT NULL
-), records AS (
+), digits AS (
   SELECT *, CASE WHEN len(f) <> 2 THEN '1' WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN f[1] END AS digits FROM m
+), records AS (
+  SELECT key AS table_name, topic, part, msg_offset, ts, TRY_CAST(digits AS INTEGER) AS id,
+         CASE WHEN len(f) = 2 THEN f[2] ELSE value END AS word
+  FROM digits WHERE TRY_CAST(digits AS INTEGER) IS NOT NULL
+)
+"""
+
+KEYED_STREAM_TO_STORED_TABLES_SQL = _KEYED_RECORDS + "SELECT table_name, topic, part, msg_offset, id, word FROM records"
+
+KEYED_RECORD_HISTORY_SQL = _KEYED_RECORDS + """
+, latest AS (
+  SELECT * FROM records
+  QUALIFY row_number() OVER (PARTITION BY table_name, id, ts ORDER BY topic DESC, part DESC, msg_offset DESC) = 1
+), changes AS (
+  SELECT * FROM latest QUALIFY lag(word) OVER (PARTITION BY table_name, id ORDER BY ts) IS DISTINCT FROM word
 )
-SELECT key AS table_name, topic, part, msg_offset, TRY_CAST(digits AS INTEGER) AS id,
-       CASE WHEN len(f) = 2 THEN f[2] ELSE value END AS word
-FROM records WHERE TRY_CAST(digits AS INTEGER) IS NOT NULL
+SELECT table_name, id, word, ts AS valid_from, lead(ts) OVER (PARTITION BY table_name, id ORDER BY ts) AS valid_to
+FROM changes
 """

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 
-from tessera.plans import employees, messages, people, streams, tfidf
+from tessera.plans import employees, messages, people, restarts, streams, tfidf
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -42,6 +42,8 @@ CASES = [
     (employees.employee_average_by_name, employees.EMPLOYEE_AVERAGE_BY_NAME_SQL),
     (employees.employee_average_overall, employees.EMPLOYEE_AVERAGE_OVERALL_SQL),
     (employees.employee_average_records, employees.EMPLOYEE_AVERAGE_OVERALL_SQL),
+    (employees.employee_salary_outliers, employees.EMPLOYEE_SALARY_OUTLIERS_SQL),
+    (restarts.keyed_record_history, restarts.KEYED_RECORD_HISTORY_SQL),
     (tfidf.tfidf_by_term, tfidf.TFIDF_BY_TERM_SQL),
     (tfidf.tfidf_by_term_min_doc_freq, tfidf.TFIDF_BY_TERM_MIN_DOC_FREQ_SQL),
     (streams.kafka_direct_word_count, streams.KAFKA_DIRECT_WORD_COUNT_SQL),
