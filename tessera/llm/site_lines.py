@@ -36,14 +36,17 @@ def host_of(url: Column) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """128-bit keys of the lines, without outer blanks; blank lines have none."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
-    return F.transform(lines, _key)
+    """Keys of the different lines, without outer blanks; blank lines have none."""
+    lines = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
+    return F.array_distinct(F.transform(F.filter(lines, lambda x: x != ""), _key))
 
 
 def _key(line: Column) -> Column:
-    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.reverse(line), F.length(line)).alias("b"),
-                    (F.length(line) < SHORT_LINE).alias("short"))
+    """A line of fewer than 32 characters stands for itself, a longer one is named by the 32 digits of its MD5 hash.
+
+    Spark looks up strings by hash, whereas it compares structs pair by pair.
+    """
+    return F.when(F.length(line) < 32, line).otherwise(F.md5(line))
 
 
 def _frequent(counts: DataFrame, totals: DataFrame, ratio: float, least_pages: int, path: str) -> DataFrame:
@@ -52,7 +55,7 @@ def _frequent(counts: DataFrame, totals: DataFrame, ratio: float, least_pages: i
     Stored, so that nothing but a shuffle stands between the pages and the join with
     these lists, and adaptive execution can split a site of any size.
     """
-    many = counts.where(F.col("_n") >= least_pages + F.col("_key.short").cast("int")).join(totals, "_site")
+    many = counts.where(F.col("_n") >= least_pages + (F.length("_key") < SHORT_LINE).cast("int")).join(totals, "_site")
     many = many.where(F.col("_n") > ratio * F.col("_pages"))
     return stored(many.groupBy("_site").agg(F.collect_list("_key").alias("_drop")), path)
 
@@ -93,7 +96,7 @@ def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = RATIO
     """
     run = run_folder(pages.sparkSession, "site-lines")
     site = F.col(f"`{site}`")
-    own = pages.select(site.alias("_site"), F.col(f"`{text}`").alias("_text"), F.array_distinct(_line_keys(F.col(f"`{text}`"))).alias("_keys"))
+    own = pages.select(site.alias("_site"), F.col(f"`{text}`").alias("_text"), _line_keys(F.col(f"`{text}`")).alias("_keys"))
     own = own.where("_site is not null")
     totals = own.groupBy("_site").agg(F.count("*").alias("_pages"))
     counts = own.select("_site", F.explode("_keys").alias("_key")).groupBy("_site", "_key").agg(F.count("*").alias("_n"))
