@@ -1,10 +1,11 @@
 """Byte-level BPE encoding that reuses chunks shared by documents, and its decoding.
 
 A rolling hash over the text bytes sets the chunk ends, so equal passages give
-equal chunks wherever they stand. Such an end may lie inside a word. The text is
-therefore cut at the next places before and after it that no token crosses, so
-the ids agree with those of the whole text. Chunks and the short pieces between
-them are encoded once while a worker process keeps them.
+equal chunks wherever they stand. Each chunk is encoded as it stands, once while
+a worker process keeps it. A chunk may end inside a word, whose ids are then
+wrong on both sides of the join. Every join is therefore encoded again, over a
+window that widens until its ids and those of the chunks agree on where a token
+ends at both edges.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ STORE_BYTES = 24 << 20
 MAX_PIECES = 200_000
 
 
-def chunk_cuts(data: np.ndarray, cuts: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
-    """For each content-defined chunk end, the uncrossable places before and after it."""
+def chunk_ends(data: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
+    """Content-defined chunk ends, about one in ``chunk_bytes``, at the start of the character there."""
     count = max(0, len(data) - HASHED_BYTES)
     rolling = np.zeros(count, dtype=np.uint32)
     for k in range(HASHED_BYTES):
@@ -34,41 +35,104 @@ def chunk_cuts(data: np.ndarray, cuts: np.ndarray, chunk_bytes: int = CHUNK_BYTE
         rolling += data[k:k + count]
     rolling ^= rolling >> np.uint32(15)
     ends = np.flatnonzero(rolling % np.uint32(chunk_bytes) == 0) + HASHED_BYTES
-    before = cuts[np.searchsorted(cuts, ends, "right") - 1]
-    after = cuts[np.searchsorted(cuts, ends, "left")]
-    return np.concatenate((before, after))
+    for _ in range(3):  # A character has at most three bytes after its first.
+        ends -= (data[ends] & 0xC0) == 0x80
+    return ends
+
+
+def _spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all spans one after the other, and the bounds of each."""
+    bounds = np.concatenate(([0], np.cumsum(end - start)))
+    return values[np.repeat(start - bounds[:-1], end - start) + np.arange(bounds[-1])], bounds
+
+
+def _valid(texts: pa.Array) -> pa.Array:
+    """The same texts; bytes that are no UTF-8 become U+FFFD."""
+    try:
+        texts.cast(pa.large_string())
+        return texts
+    except pa.ArrowInvalid:
+        return pa.array([x.decode("utf-8", "replace").encode() for x in texts.to_pylist()], pa.large_binary())
 
 
 class ChunkEncoder:
     """Encodes texts chunk by chunk and keeps recent chunks' ids, up to ``store_bytes``."""
 
-    def __init__(self, path: str, store_bytes: int = STORE_BYTES):
+    def __init__(self, path: str, store_bytes: int = STORE_BYTES, chunk_bytes: int = CHUNK_BYTES):
         self.pieces = piece_encoder(path, MAX_PIECES)
-        self.store_bytes, self.held = store_bytes, 0
+        self.token_bytes = np.diff(_token_bytes(path)[1])
+        self.store_bytes, self.chunk_bytes, self.held = store_bytes, chunk_bytes, 0
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts, and where each text's ids begin."""
-        data, offsets = text_bytes(texts)
-        bounds = np.unique(np.concatenate((offsets, chunk_cuts(data, safe_cuts(data, offsets)))))
+        data, offsets = text_bytes(_valid(texts))
+        bounds = np.unique(np.concatenate((offsets, chunk_ends(data, self.chunk_bytes))))
         coded = tiles(data, bounds).dictionary_encode()
-        chunks = coded.dictionary.to_pylist()
+        ids, ends, origin = self._chunk_ids(coded.dictionary.to_pylist())
+        shift = np.append(origin[coded.indices.to_numpy()] - bounds[:-1], 0)
+
+        def token_at(place: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The first token of a chunk from a place in the texts on, and whether one starts right there."""
+            token = np.searchsorted(ends, place + shift[chunk])
+            return token, ends[token] == place + shift[chunk]
+
+        left, right = self._windows(data, offsets, bounds, token_at)
+        again, again_bounds = self._encode_parts(*_spans(data, left, right))
+
+        # Windows take the place of all chunk ids between their edges.
+        points = np.unique(np.concatenate((bounds, left, right)))
+        window = np.searchsorted(left, points[:-1], "right") - 1
+        inside = (window >= 0) & (points[:-1] < np.append(right, 0)[window])
+        opens = inside & np.isin(points[:-1], left)
+        chunk = np.searchsorted(bounds, points[:-1], "right") - 1
+        first, last = token_at(points[:-1], chunk)[0], token_at(points[1:], chunk)[0]
+        first[inside] = last[inside] = 0
+        first[opens] = len(ids) + again_bounds[:-1]
+        last[opens] = len(ids) + again_bounds[1:]
+        joined, starts = _spans(np.concatenate((ids, again)), first, last)
+        return joined, starts[np.searchsorted(points, offsets)]
+
+    @staticmethod
+    def _windows(data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, token_at) -> tuple[np.ndarray, np.ndarray]:
+        """Around each join, the stretch to encode again; stretches that overlap become one."""
+        cuts = safe_cuts(data, offsets)
+        joins = np.setdiff1d(bounds, cuts)
+        left, right = np.searchsorted(cuts, joins) - 1, np.searchsorted(cuts, joins)
+        while len(joins):
+            before, after = cuts[left], cuts[right]
+            apart = ~token_at(before, np.searchsorted(bounds, before, "right") - 1)[1]
+            beyond = ~token_at(after, np.searchsorted(bounds, after) - 1)[1]
+            if not (apart.any() or beyond.any()):
+                break
+            left, right = left - apart, right + beyond
+        new = np.ones(len(joins), dtype=bool)
+        new[1:] = left[1:] >= np.maximum.accumulate(right)[:-1]
+        groups = np.flatnonzero(new)
+        if not len(groups):
+            return joins, joins
+        return cuts[np.minimum.reduceat(left, groups)], cuts[np.maximum.reduceat(right, groups)]
+
+    def _encode_parts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts that follow one another, and the bounds of each part's ids."""
+        cuts = safe_cuts(data, offsets)
+        ids, bounds = self.pieces.encode(data, cuts)
+        return ids, bounds[np.searchsorted(cuts, offsets)]
+
+    def _chunk_ids(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct chunks, the byte at which each token starts (and the total), and the first byte of each chunk."""
         own = {x: self.ids[x] for x in chunks if x in self.ids}
-        new = [x for x in chunks if x not in own]
-        fresh = self._encode_new(new)
+        fresh = self._encode_new([x for x in chunks if x not in own])
         own.update(fresh)
         self._keep(fresh)
-        rows = [own[x] for x in chunks]
-        ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in rows], dtype=np.int64)))
-        ids, starts = gather(np.frombuffer(b"".join(rows), dtype=np.uint32), ends, coded.indices.to_numpy())
-        return ids, starts[np.searchsorted(bounds, offsets)]
+        ids = np.frombuffer(b"".join([own[x] for x in chunks]), dtype=np.uint32)
+        origin = np.concatenate(([0], np.cumsum([len(x) for x in chunks], dtype=np.int64)))
+        return ids, np.concatenate(([0], np.cumsum(self.token_bytes[ids]))), origin[:-1]
 
     def _encode_new(self, chunks: list[bytes]) -> dict[bytes, bytes]:
         data = np.frombuffer(b"".join(chunks), dtype=np.uint8)
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in chunks], dtype=np.int64)))
-        cuts = safe_cuts(data, offsets)
-        ids, bounds = self.pieces.encode(data, cuts)
-        bounds = bounds[np.searchsorted(cuts, offsets)]
+        ids, bounds = self._encode_parts(data, offsets)
         return {x: ids[a:b].tobytes() for x, a, b in zip(chunks, bounds[:-1], bounds[1:])}
 
     def _keep(self, fresh: dict[bytes, bytes]) -> None:

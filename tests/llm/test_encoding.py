@@ -4,10 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tessera.llm.chunked_encoding import encode_and_decode
+from tessera.llm.chunked_encoding import ChunkEncoder, encode_and_decode
 from tessera.llm.token_counts import split_long, token_counts
 from tessera.llm.token_store import hash_slots, perfect_hash, stored_documents, write_token_store
 
@@ -46,6 +48,17 @@ def test_round_trip(spark, odd_docs, no_docs, vocabulary):
     assert encode_and_decode(no_docs, path).count() == 0
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 40])
+def test_chunks_may_end_inside_words(spark, odd_docs, vocabulary, chunk_bytes):
+    path = vocabulary("byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), ChunkEncoder(path, chunk_bytes=chunk_bytes)
+    texts = [*_texts(_docs(spark, odd_docs)).values(), "unblanked" * 300, "incomprehensibilities don't " * 50]
+    for part in (texts[:700], texts[700:]):
+        ids, bounds = encoder.encode(pa.array([x.encode() for x in part], pa.large_binary()))
+        for text, a, b in zip(part, bounds[:-1], bounds[1:], strict=True):
+            assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_store_gives_ids_back_by_key(spark, odd_docs, no_docs, vocabulary, scratch):
     path, docs = vocabulary("word_bpe_49k.json"), _docs(spark, odd_docs)
     tokenizer = Tokenizer.from_file(path)
