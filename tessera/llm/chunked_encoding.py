@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tessera.llm.pieces import gather, load_tokenizer, piece_encoder, safe_cuts, tiles
-from tessera.llm.words import text_bytes, text_column, text_slices
+from tessera.llm.words import joined_spans, text_bytes, text_column, text_slices
 
 HASHED_BYTES = 16
 CHUNK_BYTES = 512
@@ -40,12 +40,6 @@ def chunk_ends(data: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
     return ends
 
 
-def _spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all spans one after the other, and the bounds of each."""
-    bounds = np.concatenate(([0], np.cumsum(end - start)))
-    return values[np.repeat(start - bounds[:-1], end - start) + np.arange(bounds[-1])], bounds
-
-
 def _valid(texts: pa.Array) -> pa.Array:
     """The same texts; bytes that are no UTF-8 become U+FFFD."""
     try:
@@ -78,7 +72,7 @@ class ChunkEncoder:
             return token, ends[token] == place + shift[chunk]
 
         left, right = self._windows(data, offsets, bounds, token_at)
-        again, again_bounds = self._encode_parts(*_spans(data, left, right))
+        again, again_bounds = self._encode_parts(*joined_spans(data, left, right))
 
         # Windows take the place of all chunk ids between their edges.
         points = np.unique(np.concatenate((bounds, left, right)))
@@ -90,7 +84,7 @@ class ChunkEncoder:
         first[inside] = last[inside] = 0
         first[opens] = len(ids) + again_bounds[:-1]
         last[opens] = len(ids) + again_bounds[1:]
-        joined, starts = _spans(np.concatenate((ids, again)), first, last)
+        joined, starts = joined_spans(np.concatenate((ids, again)), first, last)
         return joined, starts[np.searchsorted(points, offsets)]
 
     @staticmethod

@@ -1,21 +1,27 @@
-"""Passages that occur more than once in a corpus, by factoring texts against indexed blocks.
+"""Passages that occur more than once in a corpus, by factoring texts relative to other texts.
 
-Documents are dealt into reference blocks of a few megabytes. Every block is
-indexed by hashes, and every document is parsed greedily against the index of
-all blocks: from the first word where a stretch of ``window`` words is known to
-occur elsewhere, the factor grows word by word for as long as the stretch at its
-end still does. What a factor covers is removed.
+Documents are dealt into blocks of a few megabytes. Every document is parsed
+greedily against reference passages from other blocks: from the first word where
+``window`` words of a passage begin, the factor grows word by word for as long as
+both texts agree. Where it ends, the next one may begin inside its last words.
+What the factors cover is removed.
 
-The index is built in two steps, so that only few hashes travel:
+Comparing each block with all others would be quadratic, so hashes tell which
+passages a block needs:
 
 1. Each stretch of words is represented by the smallest hash of the shorter
    word sequences in it (its anchor). Equal stretches have equal anchors, and
    neighbouring stretches mostly share one. Anchors found once rule out every
    stretch they stand for.
 2. The remaining stretches are compared by hashes of all their words.
+3. A stretch found in several blocks is sent to each of them by the one before
+   it in order (to the first by the second), so no block serves more than two
+   others with it. A block whose stretch occurs nowhere else serves itself, once
+   it has compared two places.
 
 A block sends a hash at most twice, however often it occurs there, so a passage
-that a third of all documents hold is no hot key.
+that a third of all documents hold is no hot key. Hashes only choose what to
+compare: words are removed when the texts themselves agree.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import Words, sequence_hashes, text_column, text_slices, words_of
+from tessera.llm.words import BLANK, Words, joined_spans, sequence_hashes, text_column, text_slices, words_of
 
 WINDOW_WORDS = 35
 BLOCK_BYTES = 8 << 20
@@ -82,14 +88,64 @@ def stretch_hashes(words: Words, window: int, anchors: np.ndarray) -> np.ndarray
     return sequence_hashes(words.hash, window)[whole & known]
 
 
-def factors(words: Words, window: int, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of each greedy factor of at least ``window`` indexed words."""
-    whole = _stretches(words, window)
-    if not whole.any() or not len(index):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    found = whole & _known(sequence_hashes(words.hash, window), index)
-    edges = np.diff(np.concatenate(([False], found, [False])).astype(np.int8))
-    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + window - 1
+class Letters:
+    """The letters of words without the blanks between them, to compare word sequences."""
+
+    def __init__(self, words: Words):
+        self.data = words.data[~BLANK[words.data]]
+        self.bounds = np.concatenate(([0], np.cumsum(words.end - words.start)))
+
+    def agree(self, at: int, other: Letters, place: int, most: int) -> int:
+        """How many words from ``at`` on equal those of ``other`` from ``place`` on, up to ``most``."""
+        done, step = 0, 64
+        while done < most:
+            step = min(step, most - done)
+            own, theirs = self.bounds[at + done:at + done + step + 1], other.bounds[place + done:place + done + step + 1]
+            sizes = own - own[0]
+            longer = np.flatnonzero(sizes != theirs - theirs[0])
+            equal = int(longer[0]) - 1 if len(longer) else step
+            size = int(sizes[equal])
+            differ = np.flatnonzero(self.data[own[0]:own[0] + size] != other.data[theirs[0]:theirs[0] + size])
+            if len(differ):
+                equal = int(np.searchsorted(sizes, differ[0], "right")) - 1
+            done += equal
+            if equal < step:
+                break
+            step *= 4
+        return done
+
+
+class Reference:
+    """Passages to parse texts against, indexed by the hashes of their stretches."""
+
+    def __init__(self, passages: pa.Array, window: int):
+        words = words_of(passages)
+        self.window, self.letters = window, Letters(words)
+        places = np.flatnonzero(_stretches(words, window))
+        self.hashes, firsts = np.unique(sequence_hashes(words.hash, window)[places], return_index=True)
+        self.places = places[firsts]
+        self.ends = words.first[words.text[self.places] + 1]
+
+    def factors(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """First word and end of each greedy factor of at least ``window`` words."""
+        begin, end = [], []
+        whole = _stretches(words, self.window)
+        if whole.any() and len(self.hashes):
+            hashes = sequence_hashes(words.hash, self.window)
+            starts = np.flatnonzero(whole & _known(hashes, self.hashes))
+            source = np.searchsorted(self.hashes, hashes[starts])
+            letters = Letters(words) if len(starts) else None
+            most = np.minimum(words.first[words.text[starts] + 1] - starts, self.ends[source] - self.places[source])
+            k = 0
+            while k < len(starts):
+                size = letters.agree(starts[k], self.letters, self.places[source[k]], most[k])
+                if size < self.window:
+                    k += 1
+                    continue
+                begin.append(starts[k])
+                end.append(starts[k] + size)
+                k = int(np.searchsorted(starts, end[-1] - self.window + 1))
+        return np.array(begin, dtype=np.int64), np.array(end, dtype=np.int64)
 
 
 def kept_texts(words: Words, removed: np.ndarray) -> pa.Array:
@@ -155,6 +211,67 @@ def _repeated(table: pa.Table) -> pa.Table:
     return _rows("block", blocks[rows], firsts, hashes)
 
 
+def _sources(table: pa.Table) -> pa.Table:
+    """From one part of the index: which block sends which repeated stretches to which block."""
+    hashes, sizes = _unpacked(table["hashes"])
+    block = np.repeat(table["block"].to_numpy(), sizes)
+    order = np.lexsort((block, hashes))
+    hashes, block = hashes[order], block[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (block[1:] != block[:-1])
+    twice = np.diff(np.append(np.flatnonzero(new), len(new))) > 1
+    hashes, block = hashes[new], block[new]
+    follows = np.zeros(len(hashes) + 1, dtype=bool)
+    follows[1:-1] = hashes[1:] == hashes[:-1]
+    follows, leads = follows[:-1], follows[1:]
+    source = np.where(follows, np.roll(block, 1), np.where(leads, np.roll(block, -1), block))
+    needed = np.flatnonzero(follows | leads | twice)
+    needed = needed[np.lexsort((block[needed], source[needed]))]
+    hashes, block, source = hashes[needed], block[needed], source[needed]
+    firsts = np.flatnonzero(np.concatenate((np.ones(min(1, len(block)), bool), (block[1:] != block[:-1]) | (source[1:] != source[:-1]))))
+    return _rows("block", source[firsts], firsts, hashes).append_column("reader", pa.array(block[firsts]))
+
+
+def _agreeing(words: Words, first: np.ndarray, second: np.ndarray, window: int) -> np.ndarray:
+    """Which pairs of places start the same ``window`` words."""
+    order = np.argsort(first)
+    a, b = first[order], second[order]
+    heads = np.flatnonzero(np.concatenate(([True], (np.diff(a) != 1) | (np.diff(b) != 1))))
+    letters, same = Letters(words), np.zeros(len(first), dtype=bool)
+    for head, tail in zip(heads, np.append(heads[1:], len(a))):
+        k = head
+        while k < tail:
+            size = letters.agree(a[k], letters, b[k], tail - k + window - 1)
+            good = max(0, size - window + 1)
+            same[order[k:k + good]] = True
+            k += good + 1
+    return same
+
+
+def passages_for_readers(words: Words, window: int, block: int, reader: np.ndarray, hashes: np.ndarray) -> pa.Table:
+    """The passages of a block that each reader asked for by the hashes of their stretches."""
+    places = np.flatnonzero(_stretches(words, window))
+    found = sequence_hashes(words.hash, window)[places]
+    asked = _known(found, np.unique(hashes))
+    places, found = places[asked], found[asked]
+    order = np.argsort(found, kind="stable")
+    places, found = places[order], found[order]
+    at = np.searchsorted(found, hashes)
+    keep = np.ones(len(hashes), dtype=bool)
+    own = np.flatnonzero(reader == block)
+    if len(own):
+        keep[own] = _agreeing(words, places[at[own]], places[at[own] + 1], window)
+    reader, place = reader[keep], places[at[keep]]
+    order = np.lexsort((place, reader))
+    reader, place = reader[order], place[order]
+    breaks = (np.diff(reader) != 0) | (np.diff(place) != 1) | (np.diff(words.text[place]) != 0)
+    heads = np.flatnonzero(np.concatenate((np.ones(min(1, len(place)), bool), breaks)))
+    tails = np.append(heads[1:], len(place))[:len(heads)] - 1
+    data, bounds = joined_spans(words.data, words.start[place[heads]], words.end[place[tails] + window - 1])
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(heads), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+    return pa.table({"block": pa.array(reader[heads]), "passage": texts.cast(pa.binary())})
+
+
 def _block_words(table: pa.Table):
     """Words of a block's texts, slice by slice, with the rows of the slice."""
     texts = text_column(table["text"])
@@ -173,7 +290,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int = WINDOW
     Returns ``doc_id, text, n_words, n_removed, passages`` for each row of
     ``docs`` (``doc_id``, ``text``; other columns are ignored). ``text`` holds
     the remaining words joined by one space and ``passages`` the removed
-    stretches as (first word, word after the last). Repeats within one document
+    stretches as (first word, word after the last), which may overlap. Repeats within one document
     count, as do documents that occur twice: all their copies go. Stretches are
     judged on the input, not on what is left. Null and empty texts, and texts
     shorter than the window, lose nothing.
@@ -194,10 +311,17 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int = WINDOW
         own = [stretch_hashes(words, window, index) for _, _, words in _block_words(table)]
         return _dealt(table["block"][0].as_py(), np.concatenate(own), blocks)
 
+    def passages(table: pa.Table, asked: pa.Table) -> pa.Table:
+        if not table.num_rows or not asked.num_rows:
+            return pa.table({"block": pa.array([], pa.int64()), "passage": pa.array([], pa.binary())})
+        hashes, sizes = _unpacked(asked["hashes"])
+        return passages_for_readers(words_of(text_column(table["text"])), window, table["block"][0].as_py(),
+                                    np.repeat(asked["reader"].to_numpy(), sizes), hashes)
+
     def parse(table: pa.Table, found: pa.Table) -> pa.Table:
-        index, out = _index(found), []
+        reference, out = Reference(text_column(found["passage"]), window), []
         for first, rows, words in _block_words(table):
-            begin, end = factors(words, window, index)
+            begin, end = reference.factors(words)
             edges = np.zeros(len(words.text) + 1, dtype=np.int64)
             np.add.at(edges, begin, 1)
             np.add.at(edges, end, -1)
@@ -218,7 +342,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int = WINDOW
     packed = "part bigint, hashes binary, block bigint"
     found = "block bigint, hashes binary"
     known = dealt.applyInArrow(anchors, packed).groupBy("part").applyInArrow(_repeated, found)
-    known = dealt.cogroup(known.groupBy("block")).applyInArrow(stretches, packed).groupBy("part").applyInArrow(_repeated, found)
+    asked = dealt.cogroup(known.groupBy("block")).applyInArrow(stretches, packed).groupBy("part").applyInArrow(
+        _sources, "block bigint, hashes binary, reader bigint")
+    known = dealt.cogroup(asked.groupBy("block")).applyInArrow(passages, "block bigint, passage binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return dealt.cogroup(known.groupBy("block")).applyInArrow(
         parse, f"doc_id {kind}, text string, n_words bigint, n_removed bigint, passages array<struct<start:bigint,end:bigint>>")

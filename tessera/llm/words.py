@@ -147,3 +147,9 @@ def starts_of_sequences(words: Words, size: int) -> np.ndarray:
     """Positions from which ``size`` words of the same text follow."""
     count = max(0, len(words.text) - size + 1)
     return np.flatnonzero(words.text[:count] == words.text[size - 1:size - 1 + count]) if count else np.zeros(0, np.int64)
+
+
+def joined_spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all spans one after the other, and the bounds of each."""
+    bounds = np.concatenate(([0], np.cumsum(end - start)))
+    return values[np.repeat(start - bounds[:-1], end - start) + np.arange(bounds[-1])], bounds

@@ -4,10 +4,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.near_duplicates import near_duplicates
-from tessera.llm.repeated_passages import repeated_passages
+from tessera.llm.repeated_passages import Reference, repeated_passages
 from tessera.llm.site_lines import drop_site_lines, host_of, html_lines
+from tessera.llm.words import sequence_hashes, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -68,6 +72,21 @@ def test_repeated_passages(spark, odd_docs, no_docs):
     assert repeated_passages(spark, no_docs).count() == 0
 
 
+def test_passages_are_removed_only_where_the_words_agree():
+    """With hashes that take many words for one another, results stay those of the texts."""
+    rng = random.Random(5)
+    base = ["w%d" % rng.randrange(100) for _ in range(60)]
+    swapped = [x if k % 20 else "v" + x[1:] for k, x in enumerate(base)]
+    texts = pa.array([" ".join(x).encode() for x in (base, swapped, ["new", *base[5:50], "end"])], pa.large_binary())
+    words = words_of(texts)
+    words.hash[:] = 7
+    reference = Reference(texts.slice(0, 1), 35)
+    reference.hashes = sequence_hashes(words.hash, 35)[:1]
+    reference.places, reference.ends = np.array([0]), np.array([60])
+    begin, end = reference.factors(words)
+    assert (begin.tolist(), end.tolist()) == ([0], [60])
+
+
 def test_site_lines(spark, odd_docs, no_docs):
     pages = [("a.example", f"menu\ntext {k}\n  menu  \n\nfoot") for k in range(20)] + [("a.example", "menu\nfoot"), ("a.example", None)]
     pages += [("b.example", "menu\nonly here"), (None, "menu"), ("c.example", "")]
