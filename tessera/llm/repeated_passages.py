@@ -228,8 +228,8 @@ def _sources(table: pa.Table) -> pa.Table:
     needed = np.flatnonzero(follows | leads | twice)
     needed = needed[np.lexsort((block[needed], source[needed]))]
     hashes, block, source = hashes[needed], block[needed], source[needed]
-    firsts = np.flatnonzero(np.concatenate((np.ones(min(1, len(block)), bool), (block[1:] != block[:-1]) | (source[1:] != source[:-1]))))
-    return _rows("block", source[firsts], firsts, hashes).append_column("reader", pa.array(block[firsts]))
+    sources, firsts = np.unique(source, return_index=True)
+    return _rows("block", sources, firsts, hashes).append_column("readers", _rows("block", sources, firsts, block)["hashes"])
 
 
 def _agreeing(words: Words, first: np.ndarray, second: np.ndarray, window: int) -> np.ndarray:
@@ -314,9 +314,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int = WINDOW
     def passages(table: pa.Table, asked: pa.Table) -> pa.Table:
         if not table.num_rows or not asked.num_rows:
             return pa.table({"block": pa.array([], pa.int64()), "passage": pa.array([], pa.binary())})
-        hashes, sizes = _unpacked(asked["hashes"])
         return passages_for_readers(words_of(text_column(table["text"])), window, table["block"][0].as_py(),
-                                    np.repeat(asked["reader"].to_numpy(), sizes), hashes)
+                                    _unpacked(asked["readers"])[0].view(np.int64), _unpacked(asked["hashes"])[0])
 
     def parse(table: pa.Table, found: pa.Table) -> pa.Table:
         reference, out = Reference(text_column(found["passage"]), window), []
@@ -343,7 +342,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int = WINDOW
     found = "block bigint, hashes binary"
     known = dealt.applyInArrow(anchors, packed).groupBy("part").applyInArrow(_repeated, found)
     asked = dealt.cogroup(known.groupBy("block")).applyInArrow(stretches, packed).groupBy("part").applyInArrow(
-        _sources, "block bigint, hashes binary, reader bigint")
+        _sources, "block bigint, hashes binary, readers binary")
     known = dealt.cogroup(asked.groupBy("block")).applyInArrow(passages, "block bigint, passage binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return dealt.cogroup(known.groupBy("block")).applyInArrow(
