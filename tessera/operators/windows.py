@@ -40,7 +40,7 @@ def pane_counts(
 
 def sliding_from_panes(
     panes: DataFrame, keys: Sequence[str], window_seconds: int = 600, slide_seconds: int = 10,
-    count_col: str = "number", out_col: str | None = None, touched_col: str | None = None,
+    count_col: str = "number", out_col: str | None = None,
 ) -> DataFrame:
     """Window counts from pane counts: window_end, keys..., count.
 
@@ -52,9 +52,6 @@ def sliding_from_panes(
     partitioned by (keys, bucket); the expansion into window ends and the sum
     then run inside each partition without a second shuffle. A key that holds
     a large share of the rows is still spread over its time buckets.
-
-    With ``touched_col`` (a boolean pane column) only windows holding at least
-    one pane marked true are returned: the windows a new batch of panes changed.
     """
     if window_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
@@ -67,25 +64,19 @@ def sliding_from_panes(
     # partition count is fixed to the configured shuffle parallelism instead of
     # letting adaptive execution merge partitions by their (small) input size.
     parallelism = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    extra = [touched_col] if touched_col else []
     routed = panes.select(
-        pane_us.alias("_pane"), *keys, count_col, *extra,
+        pane_us.alias("_pane"), *keys, count_col,
         F.explode(F.array_distinct(F.array(first_bucket, last_bucket))).alias("_bucket"),
     ).repartition(parallelism, *keys, "_bucket")
     # Steps k with end = pane + k * slide inside [bucket, bucket + window); all values are slide multiples.
     k_lo = F.greatest(F.lit(1), ((F.col("_bucket") - F.col("_pane")) / F.lit(slide_us)).cast("int"))
     k_hi = F.least(F.lit(steps), ((F.col("_bucket") + F.lit(window_us) - F.col("_pane")) / F.lit(slide_us)).cast("int") - 1)
     expanded = routed.select(
-        *keys, "_bucket", count_col, *extra,
+        *keys, "_bucket", count_col,
         F.explode(F.sequence(F.col("_pane") + k_lo * F.lit(slide_us), F.col("_pane") + k_hi * F.lit(slide_us),
                              F.lit(slide_us))).alias("_end"),
     )
-    aggs = [F.sum(count_col).alias(out_col or count_col)]
-    if touched_col:
-        aggs.append(F.max(touched_col).alias("_touched"))
-    summed = expanded.groupBy(*keys, "_bucket", "_end").agg(*aggs)
-    if touched_col:
-        summed = summed.filter("_touched")
+    summed = expanded.groupBy(*keys, "_bucket", "_end").agg(F.sum(count_col).alias(out_col or count_col))
     return summed.select(F.timestamp_micros("_end").alias("window_end"), *keys, out_col or count_col)
 
 
@@ -115,17 +106,19 @@ def keep_zero_windows(
     )
 
 
-def _levels(panes: DataFrame, keys: Sequence[str], effects: dict[str, dict[int, int]], count_col: str) -> DataFrame:
+def _levels(panes: DataFrame, keys: Sequence[str], effects: dict[str, dict[int, int]], count_col: str,
+            sources: dict[str, str] | None = None) -> DataFrame:
     """Sums that change at few window ends, one row for each change: keys..., _end, sums..., _next.
 
     ``effects`` tells for each sum how many microseconds after a pane's start its
-    count is added (1) or taken away (-1). ``_next`` is the end at which a sum
+    count is added (1) or taken away (-1); ``sources`` names the pane column of a sum
+    that does not add up ``count_col``. ``_next`` is the end at which a sum
     changes again, null after the last change. A key has a few rows a pane, however
     many messages it stands in, so its rows grow with time only.
     """
     shifts = sorted({x for effect in effects.values() for x in effect})
     moves = F.array(*[F.struct((F.unix_micros("pane_start") + x).alias("_end"), *[
-        (F.col(count_col) * effect.get(x, 0)).alias(name) for name, effect in effects.items()]) for x in shifts])
+        (F.col((sources or {}).get(name, count_col)) * effect.get(x, 0)).alias(name) for name, effect in effects.items()]) for x in shifts])
     # What follows is many times its shuffled input, so the partition count stays as configured.
     parallelism = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = panes.repartition(parallelism, *keys).select(*keys, F.inline(moves))
@@ -155,6 +148,40 @@ def window_stretches(
                          F.timestamp_micros(F.least(F.col("_next") - slide, last)).alias("to_end"), count_col)
 
 
+def changed_windows(
+    panes: DataFrame, keys: Sequence[str], new_col: str, window_seconds: int = 600, slide_seconds: int = 10,
+    count_col: str = "number",
+) -> DataFrame:
+    """Counts of the windows that hold a pane marked in ``new_col``: window_end, keys..., count, stretch.
+
+    Windows of one key and count follow one another. The first of such a stretch
+    tells where it ends and how far its windows lie apart (``stretch``: last_end,
+    slide_micros; null in the others), so a reader that needs no single windows
+    takes these rows alone (:func:`windows_of_stretches`).
+    """
+    slide, effect = slide_seconds * MICROS, {slide_seconds * MICROS: 1, (window_seconds + slide_seconds) * MICROS: -1}
+    marked = panes.withColumn("_new", F.when(F.col(new_col), F.col(count_col)).otherwise(0))
+    levels = _levels(marked, keys, {count_col: effect, "_new": effect}, count_col, {"_new": "_new"}).where("_new > 0")
+    last = F.col("_next") - slide
+    each = levels.select(*keys, count_col, "_end", last.alias("_last"), F.explode(F.sequence("_end", last, F.lit(slide))).alias("_at"))
+    stretch = F.struct(F.timestamp_micros("_last").alias("last_end"), F.lit(slide).cast("bigint").alias("slide_micros"))
+    return each.select(F.timestamp_micros("_at").alias("window_end"), *keys, count_col,
+                       F.when(F.col("_at") == F.col("_end"), stretch).alias("stretch"))
+
+
+def windows_of_stretches(emitted: DataFrame, keys: Sequence[str], version_col: str, count_col: str = "number") -> DataFrame:
+    """Window counts from the rows of :func:`changed_windows`, the highest ``version_col`` of each: window_end, keys..., count.
+
+    Only stretches are shuffled. They are taken apart into windows where they arrive.
+    """
+    parallelism = int(emitted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = emitted.where("stretch IS NOT NULL").select(*keys, count_col, version_col, "window_end", "stretch")
+    ends = F.sequence(F.unix_micros("window_end"), F.unix_micros("stretch.last_end"), F.col("stretch.slide_micros"))
+    each = stretches.repartition(parallelism, *keys).select(*keys, count_col, version_col, F.explode(ends).alias("_end"))
+    latest = each.groupBy(*keys, "_end").agg(F.max_by(count_col, version_col).alias(count_col))
+    return latest.select(F.timestamp_micros("_end").alias("window_end"), *keys, count_col)
+
+
 def rising_most(
     panes: DataFrame, keys: Sequence[str], top: int = 10, window_seconds: int = 600, slide_seconds: int = 10,
     count_col: str = "number",

@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.windows import MICROS, interval_start, pane_counts, rising_most, sliding_from_panes
+from tessera.operators.windows import (
+    MICROS,
+    changed_windows,
+    interval_start,
+    pane_counts,
+    rising_most,
+    windows_of_stretches,
+)
 from tessera.operators.words import tokenize
 from tessera.sources.streams import parse_topics
 from tessera.streaming.history import HistoryTable
@@ -127,9 +134,10 @@ def start_pane_word_count(
 
     With ``windows``, ``sink`` must be a :func:`pane_table`, and every micro-batch
     also emits the window counts it changed, computed from all panes stored so far:
-    (window_end, word, number) tagged with the batch. Only the hours around the
-    batch's own panes are opened. The latest batch's row for a window holds its
-    count (:func:`latest_windows`).
+    (window_end, word, number, stretch) tagged with the batch, as
+    :func:`tessera.operators.windows.changed_windows` gives them. Only the hours
+    around the batch's own panes are opened. The latest batch's row for a window
+    holds its count (:func:`latest_windows`).
     """
     if windows is not None and not isinstance(sink, HistoryTable):
         raise ValueError("emitting windows needs a pane table as sink")
@@ -137,7 +145,7 @@ def start_pane_word_count(
     def changed(new: DataFrame, earlier: DataFrame) -> DataFrame:
         known = earlier.join(new.select("word").distinct(), "word", "left_semi")
         both = new.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
-        return sliding_from_panes(both, ["word"], window_seconds, pane_seconds, touched_col="_new")
+        return changed_windows(both, ["word"], "_new", window_seconds, pane_seconds)
 
     return _start_panes(messages, sink, checkpoint, pane_seconds, trigger, name, windows, changed, window_seconds)
 
@@ -204,7 +212,7 @@ def latest_trends(emitted: DataFrame) -> DataFrame:
 
 def latest_windows(emitted: DataFrame) -> DataFrame:
     """(window_end, word, number) from emitted window rows: the latest batch's value per window."""
-    return emitted.groupBy("window_end", "word").agg(F.max_by("number", "batch_id").alias("number"))
+    return windows_of_stretches(emitted, ["word"], "batch_id")
 
 
 def start_sliding_word_count_watermark(

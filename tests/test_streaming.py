@@ -222,6 +222,19 @@ def test_emitted_windows_track_late_rows_across_batches(spark, scratch):
     assert late == {10: 3, 20: 4, 30: 4}
 
 
+def test_latest_windows_need_one_row_a_stretch(spark, scratch):
+    from tessera.streaming.word_counts import latest_windows, pane_table
+
+    _stage(spark, f"{scratch}/src", [_messages(spark, [(1, "a"), (2, "a b")]), _messages(spark, [(305, "a")])])
+    windows = ParquetBatchSink(f"{scratch}/windows")
+    start_pane_word_count(replay_stream(spark, f"{scratch}/src", max_files_per_trigger=1), pane_table(f"{scratch}/panes"),
+                          f"{scratch}/cp", trigger=BOUNDED, windows=windows).awaitTermination()
+    emitted = read_batch_table(spark, windows.path)
+    heads = emitted.where("stretch IS NOT NULL")
+    assert emitted.count() == 180 and heads.count() == 4
+    assert rows(latest_windows(heads)) == rows(latest_windows(emitted)) and latest_windows(heads).count() == 150
+
+
 def test_rebalanced_word_count_gives_the_same_counts(spark, scratch):
     src = f"{scratch}/src"
     msgs = _messages(spark, TEXT)
