@@ -182,6 +182,21 @@ def windows_of_stretches(emitted: DataFrame, keys: Sequence[str], version_col: s
     return latest.select(F.timestamp_micros("_end").alias("window_end"), *keys, count_col)
 
 
+def closed_windows(
+    panes: DataFrame, keys: Sequence[str], after: int | None, until: int, window: int, slide: int, count_col: str = "number",
+) -> DataFrame:
+    """Counts of the windows that end later than ``after`` and not later than ``until``: window_end, keys..., count.
+
+    All times are microseconds, ``after`` and ``until`` window ends. ``panes`` must
+    hold every pane of these windows.
+    """
+    levels = _levels(panes, keys, {count_col: {slide: 1, window + slide: -1}}, count_col).where(F.col(count_col) > 0)
+    first = F.col("_end") if after is None else F.greatest("_end", F.lit(after + slide))
+    spans = levels.select(*keys, count_col, first.alias("_first"), F.least(F.col("_next") - slide, F.lit(until)).alias("_last"))
+    each = spans.where("_first <= _last").select(*keys, count_col, F.explode(F.sequence("_first", "_last", F.lit(slide))).alias("_end"))
+    return each.select(F.timestamp_micros("_end").alias("window_end"), *keys, count_col)
+
+
 def rising_most(
     panes: DataFrame, keys: Sequence[str], top: int = 10, window_seconds: int = 600, slide_seconds: int = 10,
     count_col: str = "number",

@@ -163,7 +163,7 @@ def sliding_word_count_watermark(spark: SparkSession, folder: str, delay: str =
         spark, read_table(spark, folder, "text_messages", list(MESSAGE_COLUMNS)), run,
         lambda stream, checkpoint: start_sliding_word_count_watermark(
             stream, f"{run}/windows", checkpoint, delay=delay, trigger=BOUNDED), WATERMARK_SLICES)
-    return spark.read.schema("window_end timestamp, word string, number bigint").parquet(f"{run}/windows")
+    return read_batch_table(spark, f"{run}/windows").select("window_end", "word", "number")
 
 
 def _routed_replay(spark: SparkSession, folder: str, purpose: str) -> DataFrame:

@@ -9,8 +9,7 @@
 * :func:`start_trending_words` - every batch emits the words that rose most in the
   windows it changed (:func:`latest_trends` reads the current ranking).
 * :func:`start_sliding_word_count_watermark` - sliding counts emitted once per
-  closed window through Spark's state store; rows later than the watermark
-  delay are dropped.
+  closed window; rows later than the watermark delay are dropped.
 """
 
 from __future__ import annotations
@@ -24,12 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators.windows import (
     MICROS,
     changed_windows,
+    closed_windows,
     interval_start,
     pane_counts,
     rising_most,
     windows_of_stretches,
 )
 from tessera.operators.words import tokenize
+from tessera.sinks.files import write_batch_table
 from tessera.sources.streams import parse_topics
 from tessera.streaming.history import HistoryTable
 from tessera.streaming.sinks import BatchSink, console_preview, fan_out
@@ -225,26 +226,38 @@ def start_sliding_word_count_watermark(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Sliding counts in append mode: each closed window once, late rows beyond ``delay`` dropped.
+    """Each closed window once, late rows beyond ``delay`` dropped.
 
-    Panes of one slide are counted first; sliding windows then sum pane counts
-    (``window_time`` of a pane places it in every window it belongs to). The
-    state holds one row per open pane and word and per open window and word.
-    Output: a Parquet folder of (window_end, word, number).
+    Spark's state holds one row per open pane and word. Panes of one slide that the
+    watermark closes are stored beside the checkpoint, and every micro-batch adds
+    up the windows that end between the watermarks of the last batch and its own.
+    Output: a Parquet folder of (window_end, word, number), one part per batch.
     """
-    words = words_of(messages.select("ts", "value")).withWatermark("ts", delay)
-    panes = words.groupBy(F.window("ts", slide).alias("pane"), "word").agg(F.count(F.lit(1)).alias("n"))
-    sliding = panes.groupBy(F.window(F.window_time("pane"), window, slide).alias("w"), "word").agg(
-        F.sum("n").alias("number")
-    )
-    out = sliding.select(F.col("w.end").alias("window_end"), "word", "number")
-    writer = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": slide}))
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    spark, state = messages.sparkSession, pane_table(f"{checkpoint}/closed-panes")
+    span = lambda length: F.expr(f"INTERVAL '{length}'")
+    epoch = F.timestamp_seconds(F.lit(0))
+    window_us, slide_us = spark.range(1).select(*[F.unix_micros(epoch + span(x)) for x in (window, slide)]).first()
+    # Each word also leaves a mark, without a word, in the last pane that its time closes.
+    # The latest mark among the closed panes so tells how far the watermark has come.
+    mark = F.struct((F.col("ts") - span(delay) - span(slide)).alias("ts"), F.lit(None).cast("string").alias("word"))
+    words = words_of(messages.select("ts", "value")).select(F.inline(F.array(F.struct("ts", "word"), mark)))
+    panes = words.withWatermark("ts", delay).groupBy(F.window("ts", slide).alias("pane"), "word").agg(F.count(F.lit(1)).alias("number"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session, reached = batch.sparkSession, f"{checkpoint}/closed-until"
+        closed = batch.persist()
+        try:
+            new = closed.where("word IS NOT NULL")
+            state(_by_hour(new), batch_id)
+            after = session.read.parquet(f"{reached}/batch_id={batch_id - 1}").first()[0] if batch_id else None
+            latest = closed.where("word IS NULL").agg(F.max(F.unix_micros("pane_start"))).first()[0]
+            until = after if latest is None else latest + slide_us
+            near = [] if after is None else range((after - window_us) // HOUR_MICROS, after // HOUR_MICROS + 1)
+            held = new.unionByName(state.before(session, batch_id, near).drop("pane_hour"))
+            write_batch_table(closed_windows(held, ["word"], after, until or 0, window_us, slide_us), path, batch_id)
+            write_batch_table(session.range(1).select(F.lit(until).cast("bigint").alias("until")), reached, batch_id)
+        finally:
+            closed.unpersist()
+
+    return _start(panes.select(F.col("pane.start").alias("pane_start"), "word", "number"), process, checkpoint,
+                  trigger or {"processingTime": slide}, name)

@@ -147,6 +147,16 @@ def test_watermark_emits_closed_windows_only(spark, scratch):
     assert got == {10: {"a": 2, "b": 1}, 20: {"a": 3, "b": 1}, 30: {"a": 3, "b": 1, "c": 1}, 40: {"a": 1, "c": 2}}
 
 
+def test_watermark_state_holds_panes_and_no_windows(spark, scratch):
+    _stage(spark, f"{scratch}/src", [_messages(spark, [(1000, "a"), (1001, "a"), (5000, "b")])])
+    query = start_sliding_word_count_watermark(replay_stream(spark, f"{scratch}/src"), f"{scratch}/win", f"{scratch}/cp",
+                                               delay="1 minute", trigger=BOUNDED)
+    query.awaitTermination()
+    assert len(query.lastProgress["stateOperators"]) == 1
+    got = read_batch_table(spark, f"{scratch}/win")
+    assert rows(got.select("word", "number").distinct()) == [("a", 2)] and got.count() == 60
+
+
 def test_heartbeat_reports_empty_intervals(spark, scratch):
     import time
 
