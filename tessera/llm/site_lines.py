@@ -21,9 +21,9 @@ ENTITIES = {"nbsp": " ", "copy": "©", "quot": '"', "apos": "'", "#39": "'", "lt
 
 def html_lines(html: Column) -> Column:
     """Visible text of a web page, one line for each block element."""
-    text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "\n")
-    text = F.regexp_replace(text, r"(?i)</?(a|b|i|u|em|strong|span|code|small|sup|sub)(\s[^>]*)?>", "")
-    text = F.regexp_replace(text, r"<[^>]*>", "\n")
+    text = F.regexp_replace(html, r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)", "\n")
+    text = F.regexp_replace(text, r"(?i)</?+(?:a|b|i|u|em|strong|span|code|small|sup|sub)(?:\s[^>]*+)?>", "")
+    text = F.regexp_replace(text, r"<[^>]*+>", "\n")
     plain = text
     for name, sign in ENTITIES.items():
         plain = F.replace(plain, F.lit(f"&{name};"), F.lit(sign))
@@ -108,5 +108,6 @@ def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = RATIO
     kept = F.filter(F.split(whole, "\n"), lambda x: ~F.array_contains("_drop", _key(F.trim(x))) | (F.trim(x) == ""))
     # A column of its own, or Spark would filter the lines once for the check and once for the result.
     joined = joined.withColumn("_left", F.when(F.col("_drop").isNotNull(), F.array_join(kept, "\n")))
-    cleaned = F.when(F.trim(F.translate("_left", "\n", " ")) != "", F.col("_left")).otherwise(whole)
+    # Trimming stops at the first letter, so a page is not read again to see that something is left.
+    cleaned = F.when(F.btrim("_left", F.lit(" \n")) != "", F.col("_left")).otherwise(whole)
     return joined.select(*((cleaned if x == text else F.col("_page")[x]).alias(x) for x in pages.columns))

@@ -148,6 +148,21 @@ def test_site_lines_against_a_plain_version(spark):
     assert {r.page: r.text for r in got.collect()} == _plain_site_lines(pages, 0.3)
 
 
+def test_the_rest_of_a_page_is_not_rewritten_to_be_checked(spark):
+    pages = [(k, "h", f"Imprint and contact\n  \n{'' if k % 4 else f'page {k}'}") for k in range(12)]
+    cleaned = drop_site_lines(spark.createDataFrame(pages, "page int, host string, text string"), "host", "text")
+    assert {r.page: r.text for r in cleaned.collect()} == {k: x if k % 4 else f"  \npage {k}" for k, _, x in pages}
+    assert "translate(" not in cleaned._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_text_of_pages_with_odd_markup(spark):
+    # Made-up markup, with open tags and comments among it.
+    pages = {"a<!-- <b> -->b<SCRIPT x>1</p></script >c": "a\nb\nc", "<p>x <B class='y'>bold</b> <br>y</ a>": "\nx bold \ny\n",
+             "1 < 2 <em": "1 < 2 <em", "<!-- open <i>z</i>": "<!-- open z", "<style>p</script>q": "\np\nq", "<div <b>>t": "\nt"}
+    df = spark.createDataFrame([(x,) for x in pages], "html string")
+    assert {r.html: r.text for r in df.select("html", html_lines(df.html).alias("text")).collect()} == pages
+
+
 def test_a_large_site_is_split_over_tasks(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
