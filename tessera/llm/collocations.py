@@ -10,6 +10,9 @@ distinct chunks, weighted by it.
 A phrase can only be frequent if its parts are. Counting goes from words to pairs
 to longer phrases, and a table of bits, of one size for any corpus, tells the tasks
 which parts were frequent. A bit set by chance costs a count in vain, never a phrase.
+
+Phrases are counted by 64-bit hashes. Each frequent one is then written out by one
+part of the dictionary that holds it, not by all of them.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from tessera.session import run_folder
 LONGEST = 5
 #: A chunk begins at one word in so many, by its hash.
 CHUNK_WORDS = 32
-SLICE_BYTES, MOST_COUNTS, MOST_PHRASES = 4 << 20, 1 << 21, 1 << 19
+SLICE_BYTES, MOST_COUNTS = 4 << 20, 1 << 21
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -38,6 +41,8 @@ _BETWEEN[[0x20, 0x09]] = True
 
 #: Bits that mark frequent phrases, in rows of as many as one bitmap of Spark's holds.
 TABLE_BITS, ROW_BITS = 1 << 27, 1 << 15
+#: Bits that mark a phrase together with the part of the dictionary that writes it out.
+WRITER_BITS = 4
 
 
 def _chunk_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +78,7 @@ class Phrases:
         count = len(words.start)
         place = np.arange(count)
         self.own = place - words.first[words.text] < table["starts"].to_numpy()[words.text]
-        self.weight = table["n"].to_numpy()[words.text]
+        self.weight, self.part = table["n"].to_numpy()[words.text], table["part"].to_numpy()[words.text]
         piece = np.cumsum(_BREAK[words.data])[words.start]
         last = np.ones(count, dtype=bool)
         last[:-1] = (words.text[1:] != words.text[:-1]) | (piece[1:] != piece[:-1])
@@ -91,8 +96,23 @@ class Phrases:
 
     def likely(self, size: int, bits: np.ndarray) -> np.ndarray:
         """Whether the table marks the phrase of ``size`` words at each position."""
-        at = self.hashes(size) % np.uint64(TABLE_BITS)
-        return (self.room >= size) & ((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+        return (self.room >= size) & _is_set(bits, self.hashes(size))
+
+
+def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys % np.uint64(TABLE_BITS)
+    return ((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def _turns(keys: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Order of the parts that hold a phrase; the first writes it out. It differs by phrase, so the parts share the work."""
+    return part ^ (keys >> np.uint64(56)).astype(np.int64)
+
+
+def _writer_keys(keys: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """A row of keys for each phrase and turn, whose bits mark the two together."""
+    pairs = mix(keys + (turns.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+    return mix(pairs[:, None] + np.arange(WRITER_BITS, dtype=np.uint64))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
@@ -117,117 +137,118 @@ def _runs(marks: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _added(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts and one of its parts."""
     keys, at = np.unique(keys, return_inverse=True)
-    out = np.zeros(len(keys), np.int64)
-    np.add.at(out, at, counts)
-    return keys, out
+    total, part = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    np.add.at(total, at, counts)
+    part[at] = parts
+    return keys, total, part
 
 
 def _hash_counts(sizes: tuple[int, ...], part: int, bits: np.ndarray | None):
     """Counts by hash of the phrases of ``sizes`` words whose parts of ``part`` words are all marked."""
+    def rows(keys, counts, parts):
+        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(_turns(keys, parts))], names=["key", "n", "turn"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held = none
         for phrases in _slices(batches):
             marks = phrases.likely(part, bits) if part else None
+            found = [held]
             for size in sizes:
                 at = phrases.own & (phrases.room >= size)
                 at = np.flatnonzero(at & _runs(marks, size - part + 1) if part else at)
-                keys = np.concatenate((keys, phrases.hashes(size)[at]))
-                counts = np.concatenate((counts, phrases.weight[at]))
-            keys, counts = _added(keys, counts)
-            if len(keys) > MOST_COUNTS:
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
-                keys, counts = keys[:0], counts[:0]
-        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+                found.append((phrases.hashes(size)[at], phrases.weight[at], phrases.part[at]))
+            held = _added(*(np.concatenate(x) for x in zip(*found)))
+            if len(held[0]) > MOST_COUNTS:
+                yield rows(*held)
+                held = none
+        yield rows(*held)
 
     return run
 
 
-def _marked(chunks: DataFrame, least: int, sizes: tuple[int, ...], part: int = 0, bits: np.ndarray | None = None) -> np.ndarray:
-    """``bits`` with the phrases of ``sizes`` words that occur ``least`` times."""
-    shared = chunks.sparkSession.sparkContext.broadcast(bits)
-
-    def run(batches):
-        return _hash_counts(sizes, part, shared.value)(batches)
-
-    counts = chunks.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def _table(keys: DataFrame) -> np.ndarray:
+    """The table of bits that marks the column ``key``."""
     place = F.pmod("key", F.lit(TABLE_BITS))
-    rows = counts.groupBy(F.floor(place / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(F.pmod(place, F.lit(ROW_BITS))).alias("bits"))
-    table = np.zeros((TABLE_BITS // ROW_BITS, ROW_BITS // 8), np.uint8) if bits is None else bits.reshape(-1, ROW_BITS // 8).copy()
+    rows = keys.groupBy(F.floor(place / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(F.pmod(place, F.lit(ROW_BITS))).alias("bits"))
+    table = np.zeros((TABLE_BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
     found = rows.toArrow()
     for row, marks in zip(found["row"].to_pylist(), found["bits"].to_pylist()):
-        table[row] |= np.frombuffer(marks, np.uint8)
+        table[row] = np.frombuffer(marks, np.uint8)
     return table.ravel()
 
 
-class Tally:
-    """Counts of written-out phrases over many slices; each phrase is written out once."""
-
-    def __init__(self):
-        self.keys, self.at, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.langs: list[str] = []
-        self.texts: list[bytes] = []
-        self.sizes: list[int] = []
-
-    def add(self, phrases: Phrases, size: int, at: np.ndarray) -> None:
-        """Count the phrases of ``size`` words that begin ``at`` these words."""
-        found, first, which = np.unique(phrases.hashes(size)[at], return_index=True, return_inverse=True)
-        place = np.searchsorted(self.keys, found)
-        new = np.ones(len(found), dtype=bool)
-        inside = place < len(self.keys)
-        new[inside] = self.keys[place[inside]] != found[inside]
-        slots = np.empty(len(found), np.int64)
-        slots[~new] = self.at[place[~new]]
-        slots[new] = len(self.texts) + np.arange(new.sum())
-        words, data, langs = phrases.words, phrases.words.data.tobytes(), phrases.langs.to_pylist()
-        for x in at[first[new]].tolist():
-            self.texts.append(b" ".join(data[words.start[k]:words.end[k]] for k in range(x, x + size)))
-            self.langs.append(langs[phrases.lang[x]])
-        self.sizes += [size] * int(new.sum())
-        self.keys, self.at = np.concatenate((self.keys, found[new])), np.concatenate((self.at, slots[new]))
-        order = np.argsort(self.keys)
-        self.keys, self.at = self.keys[order], self.at[order]
-        self.counts = np.concatenate((self.counts, np.zeros(new.sum(), np.int64)))
-        np.add.at(self.counts, slots[which], phrases.weight[at])
-
-    def rows(self) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(self.langs, pa.string()), pa.array(self.texts, pa.binary()).cast(pa.string()),
-                                pa.array(self.sizes, pa.int32()), pa.array(self.counts)], names=["lang", "phrase", "words", "n"])
-
-
-def _phrase_counts(bits: np.ndarray):
-    """Exact counts of the marked phrases, written out: lang, phrase, words, n."""
+def frequent_keys(chunks: DataFrame, least: int, path: str) -> tuple[DataFrame, np.ndarray]:
+    """Phrases that occur ``least`` times, by hash (key, f, and the turn of the part that writes them out), and their table of bits."""
+    found, bits = None, None
+    for sizes, part in (((1,), 0), ((2,), 1), (tuple(range(3, LONGEST + 1)), 2)):
+        shared = chunks.sparkSession.sparkContext.broadcast(bits)
+
+        def run(batches, sizes=sizes, part=part, shared=shared):
+            return _hash_counts(sizes, part, shared.value)(batches)
+
+        counts = chunks.mapInArrow(run, "key bigint, n bigint, turn bigint").groupBy("key").agg(
+            F.sum("n").alias("f"), F.min("turn").alias("turn"))
+        counts = stored(counts.where(F.col("f") >= least), f"{path}-{sizes[0]}")
+        found = found.union(counts) if found else counts
+        bits = _table(counts) if bits is None else bits | _table(counts)
+    return found, bits
+
+
+def _writer_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = _writer_keys(batch["key"].to_numpy().view(np.uint64), batch["turn"].to_numpy())
+        yield pa.record_batch([pa.array(keys.ravel().view(np.int64))], names=["key"])
+
+
+def _text_tasks(bits: np.ndarray, writers: np.ndarray):
+    """The marked phrases whose turn it is, written out once in a task: key, lang, phrase, words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
+        done = np.zeros(0, np.uint64)
         for phrases in _slices(batches):
+            words, data = phrases.words, phrases.words.data.tobytes()
             for size in range(1, LONGEST + 1):
-                tally.add(phrases, size, np.flatnonzero(phrases.own & phrases.likely(size, bits)))
-            if len(tally.texts) > MOST_PHRASES:
-                yield tally.rows()
-                tally = Tally()
-        yield tally.rows()
+                hashes = phrases.hashes(size)
+                at = np.flatnonzero(phrases.own & (phrases.room >= size) & _is_set(bits, hashes))
+                at = at[_is_set(writers, _writer_keys(hashes[at], _turns(hashes[at], phrases.part[at]))).all(axis=1)]
+                keys, first = np.unique(hashes[at], return_index=True)
+                new = ~np.isin(keys, done)
+                keys, at = keys[new], at[first[new]]
+                done = np.concatenate((done, keys))
+                texts = [b" ".join(data[words.start[k]:words.end[k]] for k in range(x, x + size)) for x in at.tolist()]
+                yield pa.record_batch([
+                    pa.array(keys.view(np.int64)), phrases.langs.take(pa.array(phrases.lang[at])),
+                    pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.full(len(at), size, np.int32))],
+                    names=["key", "lang", "phrase", "words"])
 
     return run
 
 
+def written_out(chunks: DataFrame, found: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Texts of the phrases in ``found`` (key, lang, phrase, words), about one row for each; a few others may be among them."""
+    context = chunks.sparkSession.sparkContext
+    shared = context.broadcast((bits, _table(found.select("key", "turn").mapInArrow(_writer_tasks, "key bigint"))))
+
+    def phrase_texts(batches):
+        return _text_tasks(*shared.value)(batches)
+
+    return chunks.mapInArrow(phrase_texts, "key bigint, lang string, phrase string, words int")
+
+
 def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of one to five words that occur ``least`` times (lang, phrase, words, f), and the words of each lang (lang, n)."""
     run = run_folder(spark, "collocations")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     chunks = texts.mapInArrow(_chunk_tasks, "lang string, chunk string, starts bigint")
-    chunks = stored(chunks.groupBy("lang", "chunk", "starts").agg(F.count("*").alias("n")), f"{run}/chunks")
+    chunks = chunks.groupBy("lang", "chunk", "starts").agg(F.count("*").alias("n"))
+    # Stored with the number of the task that wrote it, which stays the same in every later pass.
+    chunks = stored(chunks.withColumn("part", F.spark_partition_id().cast("bigint")), f"{run}/chunks")
     totals = chunks.groupBy("lang").agg(F.sum(F.col("starts") * F.col("n")).alias("n"))
-    bits = _marked(chunks, least, (1,))
-    bits = _marked(chunks, least, (2,), 1, bits)
-    bits = _marked(chunks, least, tuple(range(3, LONGEST + 1)), 2, bits)
-    shared = spark.sparkContext.broadcast(bits)
-
-    def written_out(batches):
-        return _phrase_counts(shared.value)(batches)
-
-    phrases = chunks.mapInArrow(written_out, "lang string, phrase string, words int, n bigint")
-    phrases = phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    found, bits = frequent_keys(chunks, least, f"{run}/found")
+    phrases = written_out(chunks, found, bits).dropDuplicates(["key"]).join(found, "key").select("lang", "phrase", "words", "f")
     return stored(phrases, f"{run}/phrases"), stored(totals, f"{run}/totals")
 
 

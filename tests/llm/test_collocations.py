@@ -58,3 +58,15 @@ def test_scores_beyond_64_bits(spark, monkeypatch):
     monkeypatch.setattr(phrases, "frequent_phrases", lambda *_: (table, spark.createDataFrame([("x", n)], "lang string, n bigint")))
     assert [tuple(r) for r in phrases.collocations(spark, None).collect()] == [
         ("x", 1, "p q", a, left, right, n, 1000 * a * n // (left * right))]
+
+
+def test_each_phrase_is_written_out_by_one_part(spark, tmp_path):
+    # Made-up chunks: eight parts of the dictionary hold the same words.
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = [("en", text, 40, 2, part) for part in range(8)]
+    chunks = spark.createDataFrame(rows, "lang string, chunk string, starts bigint, n bigint, part bigint").repartition(8, "part")
+    found, bits = phrases.frequent_keys(chunks, 16, str(tmp_path / "found"))
+    assert {r.f for r in found.collect()} == {16}
+    written = phrases.written_out(chunks, found, bits).collect()
+    assert len(written) == found.count() == 40 + 39 + 38 + 37 + 36
+    assert {r.phrase for r in written} == {" ".join(text.split()[k:k + m]) for m in range(1, 6) for k in range(41 - m)}
